@@ -7,9 +7,11 @@ a column, and Spark compiles it once per task while the name stays the same.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +55,12 @@ def with_text_function(df: DataFrame, fn, source: str, target: str, return_type=
 
     The function runs inside a pandas UDF, so rows travel to Python in columnar
     batches rather than one at a time. Prefer native expressions where they exist.
+    A function defined in this package is shipped to the Python workers by
+    value, so executors do not need the package installed.
     """
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(module)
 
     @F.pandas_udf(return_type)
     def apply(texts: pd.Series) -> pd.Series:
