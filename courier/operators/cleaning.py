@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courier.functions import text as tx
-from courier.sources.mail import one_per_uuid
+from courier.sources.mail import one_per_uuid, text_partitions
 
 RATIO_THRESHOLD = 0.8
 
@@ -129,7 +129,7 @@ def signed_sentences(records: DataFrame, authors: DataFrame, keys: tuple[str, ..
     mail = records.select("uuid", "from_addr", "body").join(
         named.select(*keys, F.col("address").alias("from_addr"), "sign_off"), "from_addr"
     )
-    mail = mail.dropDuplicates([*keys, "uuid"])
+    mail = mail.repartition(text_partitions(mail), "uuid").dropDuplicates([*keys, "uuid"])
     passed = mail.where(tx.letter_ratio("body") > F.lit(RATIO_THRESHOLD))
     kept = tx.before_name(tx.strip_forwarded(tx.flatten_lines("body")), F.col("sign_off"))
     texts = passed.select(*keys, "uuid", kept.alias("text")).where(F.col("text").isNotNull())

@@ -15,7 +15,7 @@ from courier.functions.sql import register_letter_ratio
 from courier.operators import cleaning as cl
 from courier.operators import generate as gen
 from courier.operators import markov as mk
-from courier.session import fresh_dir
+from courier.session import fresh_dir, materialize
 from courier.sources.mail import parse_mail_json
 from courier.sources.store import write_table
 from courier.sources.tables import read_table
@@ -29,7 +29,8 @@ def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     authors = cl.requested_authors(
         _t(spark, tables_dir, "generation_requests"), _t(spark, tables_dir, "scoring_requests")
     )
-    return cl.author_corpus(_t(spark, tables_dir, "mail_records"), _t(spark, tables_dir, "mailbox_owners"), authors)
+    corpus = cl.author_corpus(_t(spark, tables_dir, "mail_records"), _t(spark, tables_dir, "mailbox_owners"), authors)
+    return materialize(corpus)
 
 
 def _model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def per_author_models(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Fit and write a trigram model for every mailbox owner with a sign-off."""
     out = out_dir or fresh_dir(spark, "owner_models")
     owners = _t(spark, tables_dir, "mailbox_owners").select("user_name", "address", "sign_off")
-    corpus = cl.signed_sentences(_t(spark, tables_dir, "mail_records"), owners, ("user_name",))
+    corpus = materialize(cl.signed_sentences(_t(spark, tables_dir, "mail_records"), owners, ("user_name",)))
     model = mk.markov_model(mk.trigrams(corpus, ("user_name",)), ("user_name",))
     return write_table(model, out)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courier.operators import search as se
 from courier.operators import tfidf as ti
 from courier.operators.words import bodies
-from courier.session import fresh_dir
+from courier.session import fresh_dir, materialize
 from courier.sources.store import export_text, is_complete, store_and_reload, summary_lines, write_table
 from courier.sources.tables import read_table
 
@@ -26,12 +26,15 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ti.term_counts(bodies(_records(spark, tables_dir)))
+    """Per-(uuid, term) counts, computed once: df, vocabulary and tf all read them."""
+    return materialize(ti.term_counts(bodies(_records(spark, tables_dir))))
 
 
 def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
-    return ti.tfidf_index(records, bodies(records))
+    counts = _counts(spark, tables_dir)
+    vocab = ti.vocabulary(ti.document_frequency(counts))
+    return ti.score(ti.term_frequency(counts, vocab), ti.n_documents(records))
 
 
 def _summaries(spark: SparkSession, tables_dir: str) -> DataFrame:

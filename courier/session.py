@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "courier", **conf: str) -> SparkSession:
@@ -46,6 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For an expensive intermediate read by several branches of a plan (a
+    training corpus, per-document term counts): the branches then scan the
+    checkpoint files in the shared folder instead of recomputing the text work.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/courier/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,13 +19,22 @@ CANONICAL_COLUMNS = (
 )
 
 
+def text_partitions(df: DataFrame) -> int:
+    """Partition count for CPU-heavy text stages: the session's shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def one_per_uuid(records: DataFrame, *columns: str) -> DataFrame:
     """One row per uuid, keeping only the named columns.
 
     Rows with the same uuid are whole-row copies, so any one of them stands for
-    the record. Projecting first keeps the shuffle on uuid narrow.
+    the record. Projecting first keeps the shuffle on uuid narrow. The shuffle
+    has an explicit partition count: text stages downstream are CPU-bound, and
+    merging their input into a few partitions by byte size would idle cores.
+    The deduplication reuses this hash partitioning, so there is one exchange.
     """
-    return records.select("uuid", *columns).dropDuplicates(["uuid"])
+    narrow = records.select("uuid", *columns)
+    return narrow.repartition(text_partitions(narrow), "uuid").dropDuplicates(["uuid"])
 
 
 def with_sent_at(df: DataFrame, ms_column: str = "date_utc_epoch") -> DataFrame:
