@@ -61,10 +61,9 @@ def most_likely_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mk.most_likely_next(_model(spark, tables_dir))
 
 
-def weighted_draws(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One seeded draw per request; the model is stored first, as three tables derive from it."""
-    model = _stored_model(spark, tables_dir, out_dir or fresh_dir(spark, "weighted_draws"))
-    return gen.weighted_draws(_t(spark, tables_dir, "generation_requests"), model)
+def weighted_draws(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One seeded draw per request from its start state."""
+    return gen.weighted_draws(_t(spark, tables_dir, "generation_requests"), _model(spark, tables_dir))
 
 
 def random_sentences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
