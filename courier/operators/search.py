@@ -33,9 +33,19 @@ def search_summaries(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     return hits.join(summaries, "uuid").select("request_id", "uuid", F.col("terms").alias("summary"))
 
 
+def _records_of(records: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """One row per uuid for the records whose uuid is in ``keys``.
+
+    The semi-join runs before deduplication, so only matching records (not
+    the whole archive) are shuffled.
+    """
+    wanted = records.select("uuid", *columns).join(keys.select("uuid").distinct(), "uuid", "left_semi")
+    return wanted.dropDuplicates(["uuid"])
+
+
 def hits_with_messages(hits: DataFrame, records: DataFrame) -> DataFrame:
     """(request_id, uuid, sender, sent_at, body, summary): each hit with its full record."""
-    mail = records.select("uuid", "from_addr", "date_utc_epoch", "body").dropDuplicates(["uuid"])
+    mail = _records_of(records, hits, "from_addr", "date_utc_epoch", "body")
     return hits.join(mail, "uuid").select(
         "request_id",
         "uuid",
@@ -47,7 +57,7 @@ def hits_with_messages(hits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _hit_times(hits: DataFrame, records: DataFrame) -> DataFrame:
-    times = records.select("uuid", "date_utc_epoch").distinct()
+    times = _records_of(records, hits, "date_utc_epoch")
     return hits.select("request_id", "uuid").join(times, "uuid")
 
 
@@ -75,12 +85,11 @@ def topic_first_day(spans: DataFrame, records: DataFrame, summaries: DataFrame)
     date), then filtered to the strict time range; mail without a summary is
     dropped. pos orders by sent_at, then uuid, within each request.
     """
-    mail = records.select("uuid", "date_utc_epoch").distinct().withColumn(
-        "day", tf.epoch_day("date_utc_epoch")
-    )
     first_days = spans.select(
         "request_id", "first_ms", "last_ms", tf.epoch_day("first_ms").alias("day")
     )
+    on_days = records.select("uuid", "date_utc_epoch").withColumn("day", tf.epoch_day("date_utc_epoch"))
+    mail = on_days.join(first_days.select("day").distinct(), "day", "left_semi").distinct()
     inside = first_days.join(mail, "day").where(
         (F.col("date_utc_epoch") > F.col("first_ms")) & (F.col("date_utc_epoch") < F.col("last_ms"))
     )

@@ -82,8 +82,14 @@ def lookup_message(spark: SparkSession, tables_dir: str, uuid: str | None = None
 
 
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
-    """A repeatable sample of n records: (uuid, body)."""
-    return _sample(one_per_uuid(_records(spark, tables_dir), "body"), n, seed)
+    """A repeatable sample of n records: (uuid, body).
+
+    The sample is drawn on uuids alone; only the chosen records' bodies are
+    then fetched, so no body outside the sample is shuffled.
+    """
+    records = _records(spark, tables_dir)
+    chosen = _sample(records.select("uuid").distinct(), n, seed)
+    return one_per_uuid(records.join(chosen, "uuid", "left_semi"), "body")
 
 
 def merge_mail_batch(
