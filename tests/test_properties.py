@@ -89,9 +89,13 @@ def test_generation_resumes_from_stored_steps(spark, sf0001):
     out = fresh_dir(spark, "resume")
     reqs = read_table(spark, sf0001, "generation_requests")
     model = language._stored_model(spark, sf0001, out)
-    best = mk.most_likely_next(model)
-    partial = gen.walk(spark, reqs, lambda w, s: gen.greedy_pick(w, best), f"{out}/walk", steps_per_write=2, max_steps=4)
+    best_table = mk.most_likely_next(model).select(*gen.STATE, "w3")
+    best = gen._stored(spark, best_table.unionByName(gen.parked_rows(spark, best_table)), f"{out}/best_next")
+    known = best.where(F.col("w1") != gen.PARKED)
+    pick = lambda w, s: gen.greedy_pick(w, best, how="inner")
+    partial = gen.walk(spark, reqs, pick, known, f"{out}/walk", steps_per_write=2, max_steps=4)
     assert partial.count() < reqs.count()
+    best = mk.most_likely_next(model)
     resumed = gen.greedy_sentences(spark, reqs, best, out)
     fresh = gen.greedy_sentences(spark, reqs, best, fresh_dir(spark, "fresh"))
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
