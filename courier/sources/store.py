@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (all files, recursively)."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder was fully written (it holds ``_SUCCESS``)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
