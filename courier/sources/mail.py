@@ -37,10 +37,6 @@ def one_per_uuid(records: DataFrame, *columns: str) -> DataFrame:
     return narrow.repartition(text_partitions(narrow), "uuid").dropDuplicates(["uuid"])
 
 
-def with_sent_at(df: DataFrame, ms_column: str = "date_utc_epoch") -> DataFrame:
-    return df.withColumn("sent_at", sent_at(ms_column))
-
-
 def field(mail_fields: str, key: str):
     """Value under ``key`` of a string map column, NULL when the key is missing."""
     return F.try_element_at(F.col(mail_fields), F.lit(key))

@@ -291,3 +291,12 @@ def test_top_senders_ties_and_nulls(spark):
     assert counts == {"a@x": 2, "A@x": 1, " a@x": 1, None: 1, "b@x": 2}
     top = [(r.rank, r.sender) for r in sd.top_senders(recs, 3).collect()]
     assert sorted(top) == [(1, "a@x"), (2, "b@x"), (3, " a@x")]
+
+
+def test_canonical_table_columns(spark, sf0001):
+    from courier.sources.mail import CANONICAL_COLUMNS, canonical_mail
+    from courier.sources.tables import read_table
+
+    table = canonical_mail(read_table(spark, sf0001, "mail_records"))
+    assert tuple(table.columns) == CANONICAL_COLUMNS
+    assert table.count() == table.select("uuid").distinct().count()
