@@ -129,9 +129,15 @@ def near_terms(probes: DataFrame, vocab: DataFrame, k: int = 1) -> DataFrame:
     strings within distance k always share a string reachable from both by at
     most k deletions. Candidates are then verified with the exact distance, so
     no probe is compared with the whole vocabulary.
+    Only vocabulary terms whose length is within k of some probe's length are
+    expanded (a semi-join on the small set of lengths).
     """
+    lengths = probes.select(
+        F.explode(F.sequence(F.length("probe") - k, F.length("probe") + k)).alias("len")
+    ).distinct()
+    near_length = vocab.join(lengths, F.length(vocab["term"]) == lengths["len"], "left_semi")
     p = probes.select(F.col("probe"), F.explode(_deletions(F.col("probe"), k)).alias("key"))
-    v = vocab.select(F.col("term"), F.explode(_deletions(F.col("term"), k)).alias("key"))
+    v = near_length.select(F.col("term"), F.explode(_deletions(F.col("term"), k)).alias("key"))
     pairs = p.join(v, "key").select("probe", "term").distinct()
     dist = F.levenshtein("probe", "term", k)
     return pairs.select("probe", "term", dist.alias("distance")).where(F.col("distance") >= 0)
