@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 LETTER_RATIO_FUNCTION = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION letter_ratio(text STRING) RETURNS DOUBLE
 RETURN CASE
-  WHEN length(regexp_replace(text, '\\s', '')) > 0
-  THEN regexp_count(text, '\\p{L}') / length(regexp_replace(text, '\\s', ''))
+  WHEN length(regexp_replace(text, '\\s+', '')) > 0
+  THEN length(regexp_replace(text, '\\P{L}+', '')) / length(regexp_replace(text, '\\s+', ''))
 END
 """
 

@@ -33,16 +33,24 @@ def _col(c: Column | str) -> Column:
 
 
 def non_space_length(text: Column | str) -> Column:
-    """Number of characters that are not white space."""
-    return F.length(F.regexp_replace(_col(text), r"\s", ""))
+    """Number of characters that are not white space.
+
+    Removing white-space runs (not single characters) keeps the number of
+    regex matches near the number of words.
+    """
+    return F.length(F.regexp_replace(_col(text), r"\s+", ""))
+
+
+def letter_count(text: Column | str) -> Column:
+    """Number of Unicode letters: the length left after removing runs of non-letters."""
+    return F.length(F.regexp_replace(_col(text), r"\P{L}+", ""))
 
 
 def letter_ratio(text: Column | str) -> Column:
     """Unicode letters over non-white-space characters; NULL for NULL or blank text."""
     t = _col(text)
     denom = non_space_length(t)
-    letters = F.regexp_count(t, F.lit(r"\p{L}"))
-    return F.when(denom > 0, letters / denom).cast("double")
+    return F.when(denom > 0, letter_count(t) / denom).cast("double")
 
 
 def is_blank(text: Column | str) -> Column:
