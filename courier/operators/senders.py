@@ -20,6 +20,19 @@ def sender_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def recipient_counts(records: DataFrame) -> DataFrame:
+    """(recipient, n): distinct records addressed to each exact to_addrs value.
+
+    Recipient lists are exploded and (recipient, uuid) pairs deduplicated
+    first, so a bulk list address on a large share of the mail is spread over
+    many tasks before the per-recipient count.
+    """
+    pairs = records.select(F.explode("to_addrs").alias("recipient"), "uuid").where(
+        F.col("recipient").isNotNull()
+    )
+    return pairs.distinct().groupBy("recipient").agg(F.count("*").alias("n"))
+
+
 def approx_distinct_senders(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row: est_senders, a HyperLogLog++ estimate of distinct non-NULL from_addr."""
     return records.agg(F.approx_count_distinct("from_addr", rsd=rsd).cast("long").alias("est_senders"))
