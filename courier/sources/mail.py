@@ -127,16 +127,19 @@ MAIL_JSON_OBJECT = T.StructType(
 def parse_mail_json(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse JSON-lines text against the declared object schema.
 
-    Adds ``valid`` (the whole line is one JSON object) and the parsed fields.
-    ``from_json`` in PERMISSIVE mode yields NULL for text that is not a JSON
-    object; a JSON object always starts with '{' after optional white space,
-    which rules out scalars and arrays.
+    Adds ``valid`` (the line is one JSON object) and the parsed fields. A line
+    is valid when it parses as a JSON object at all (a string map), which
+    rules out empty, truncated, scalar and array lines; the fields come from
+    the typed parse, so an object whose ``headers`` is not itself an object
+    stays valid with NULL header fields.
     """
-    parsed = F.from_json(F.col(line_col), MAIL_JSON_OBJECT, {"mode": "PERMISSIVE"})
-    looks_like_object = F.regexp_like(F.col(line_col), F.lit(r"^\s*\{"))
+    line = F.col(line_col)
+    as_object = F.from_json(line, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+    looks_like_object = F.regexp_like(line, F.lit(r"^\s*\{"))
+    parsed = F.from_json(line, MAIL_JSON_OBJECT, {"mode": "PERMISSIVE"})
     return (
         lines.withColumn("_obj", parsed)
-        .withColumn("valid", F.coalesce(looks_like_object & F.col("_obj").isNotNull(), F.lit(False)))
+        .withColumn("valid", F.coalesce(looks_like_object & as_object.isNotNull(), F.lit(False)))
         .select(
             "*",
             F.col("_obj.headers.From").alias("sender"),
