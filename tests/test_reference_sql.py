@@ -30,3 +30,15 @@ def test_matches_reference_sql(spark, folder, name):
     want = norm_rows(duck_rows(tables_dir, reference_sql(name)))
     assert len(got) == len(want), f"{name}: {len(got)} rows, expected {len(want)}"
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_generation_job_matches_walk_sql(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
+    job = language.author_sentence_generation(spark, tables_dir).collect()
+    rnd = {r[0]: (r[1], r[3]) for r in duck_rows(tables_dir, reference_sql("random_sentences"))}
+    greedy = {r[0]: (r[1], r[3]) for r in duck_rows(tables_dir, reference_sql("greedy_sentences"))}
+    assert {r.request_id for r in job} == set(rnd) == set(greedy)
+    for r in job:
+        assert (r.random_sentence, r.random_truncated) == rnd[r.request_id]
+        assert (r.greedy_sentence, r.greedy_truncated) == greedy[r.request_id]
