@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courier.operators import search as se
 from courier.operators import tfidf as ti
 from courier.operators.words import bodies
-from courier.session import fresh_dir, materialize
+from courier.session import fresh_dir
 from courier.sources.store import export_text, is_complete, store_and_reload, summary_lines, write_table
 from courier.sources.tables import read_table
 
@@ -26,8 +26,13 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-(uuid, term) counts, computed once: df, vocabulary and tf all read them."""
-    return materialize(ti.term_counts(bodies(_records(spark, tables_dir))))
+    """Per-(uuid, term) counts, hash-partitioned by uuid.
+
+    Kept in the plan rather than checkpointed: the join to a broadcast
+    vocabulary preserves the uuid partitioning, so max_tf needs no new
+    exchange. ``build_tfidf_index`` stores the counts as part of its output.
+    """
+    return ti.term_counts(bodies(_records(spark, tables_dir)))
 
 
 def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
