@@ -61,6 +61,6 @@ def test_no_window_without_partitioning_on_large_inputs(spark, sf001):
 def test_max_tf_window_reuses_uuid_partitioning(spark, sf001):
     lines = physical(topics.tfidf(spark, sf001)).splitlines()
     at = next(i for i, line in enumerate(lines) if "Window [max(tf" in line)
-    below = [line for line in lines[at + 1 : at + 4] if "Sort [" not in line]
+    below = [line for line in lines[at + 1 : at + 6] if "Sort [" not in line and "Project [" not in line]
     assert "Exchange" not in below[0]
-    assert "BroadcastHashJoin" in below[0] or "HashAggregate" in below[0]
+    assert "BroadcastHashJoin" in below[0]
