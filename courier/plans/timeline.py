@@ -51,3 +51,8 @@ def same_day(spark: SparkSession, tables_dir: str, instant: str = "2001-10-15T12
 
 def earliest_messages(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return tl.earliest_messages(_records(spark, tables_dir), k)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
+    """Per arrival month, records arrived and those sent more than ``lag_days`` earlier."""
+    return tl.late_arrivals(_records(spark, tables_dir), lag_days)

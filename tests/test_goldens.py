@@ -300,3 +300,21 @@ def test_canonical_table_columns(spark, sf0001):
     table = canonical_mail(read_table(spark, sf0001, "mail_records"))
     assert tuple(table.columns) == CANONICAL_COLUMNS
     assert table.count() == table.select("uuid").distinct().count()
+
+
+def test_late_arrivals_count_each_uuid_once_in_utc(spark):
+    recs = spark.createDataFrame(
+        [
+            ("a", MS("2001-01-01T00:00:00"), dt.datetime(2001, 7, 31, 23, 30, tzinfo=dt.timezone.utc)),
+            ("a", MS("2001-01-01T00:00:00"), dt.datetime(2001, 9, 1, 0, 0, tzinfo=dt.timezone.utc)),
+            ("b", MS("2001-07-31T00:00:00"), dt.datetime(2001, 8, 1, 0, 30, tzinfo=dt.timezone.utc)),
+        ],
+        "uuid string, date_utc_epoch long, loaded_at timestamp",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {(str(r.month), r.n_arrived, r.n_late) for r in tl.late_arrivals(recs).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {("2001-07-01", 1, 1), ("2001-08-01", 1, 0)}
