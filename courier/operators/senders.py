@@ -33,6 +33,35 @@ def recipient_counts(records: DataFrame) -> DataFrame:
     return pairs.distinct().groupBy("recipient").agg(F.count("*").alias("n"))
 
 
+# Leading reply/forward markers stripped from subjects before grouping into threads.
+REPLY_PREFIX = r"(?i)^([ \t\n\x0B\f\r]*(re|fw|fwd)[ \t\n\x0B\f\r]*:)+"
+EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+
+
+def thread_key(subject: Column) -> Column:
+    """Subject without leading Re:/Fw:/Fwd: markers (any case, repeated), trimmed, lower-cased."""
+    stripped = F.regexp_replace(subject, REPLY_PREFIX, "")
+    return F.lower(F.regexp_replace(stripped, EDGE_SPACE, ""))
+
+
+def subject_threads(records: DataFrame) -> DataFrame:
+    """(thread, n, n_senders, first_sent, last_sent) per normalised subject.
+
+    Records whose subject is NULL or empty after normalisation belong to no
+    thread. Distinct counts shuffle on (thread, uuid) and (thread, sender), so
+    a very common subject is spread over many tasks.
+    """
+    keyed = records.select(
+        thread_key(F.col("subject")).alias("thread"), "uuid", "from_addr", "date_utc_epoch"
+    ).where(F.col("thread").isNotNull() & (F.col("thread") != ""))
+    return keyed.groupBy("thread").agg(
+        F.count_distinct("uuid").alias("n"),
+        F.count_distinct("from_addr").alias("n_senders"),
+        sent_at(F.min("date_utc_epoch")).alias("first_sent"),
+        sent_at(F.max("date_utc_epoch")).alias("last_sent"),
+    )
+
+
 def approx_distinct_senders(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row: est_senders, a HyperLogLog++ estimate of distinct non-NULL from_addr."""
     return records.agg(F.approx_count_distinct("from_addr", rsd=rsd).cast("long").alias("est_senders"))

@@ -174,6 +174,10 @@ def recipient_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sd.recipient_counts(_records(spark, tables_dir))
 
 
+def subject_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sd.subject_threads(_records(spark, tables_dir))
+
+
 def top_senders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return sd.top_senders(_records(spark, tables_dir), k)
 

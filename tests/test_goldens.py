@@ -318,3 +318,20 @@ def test_late_arrivals_count_each_uuid_once_in_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {("2001-07-01", 1, 1), ("2001-08-01", 1, 0)}
+
+
+def test_subject_threads_strip_markers(spark):
+    recs = spark.createDataFrame(
+        [
+            ("1", "a@x", "Budget", 10),
+            ("2", "b@x", "RE: Re:  fw: Budget ", 20),
+            ("2", "b@x", "RE: Re:  fw: Budget ", 20),
+            ("3", "a@x", "FWD:budget", 5),
+            ("4", "c@x", "Re:", 7),
+            ("5", "c@x", None, 8),
+            ("6", None, "Reply needed", 9),
+        ],
+        "uuid string, from_addr string, subject string, date_utc_epoch long",
+    )
+    got = {r.thread: (r.n, r.n_senders) for r in sd.subject_threads(recs).collect()}
+    assert got == {"budget": (3, 2), "reply needed": (1, 0)}
