@@ -37,6 +37,11 @@ def _model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mk.markov_model(mk.trigrams(_corpus(spark, tables_dir)))
 
 
+def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transition counts of the requested authors: the model without the shares."""
+    return mk.transition_counts(mk.trigrams(_corpus(spark, tables_dir)))
+
+
 def _stored_model(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     return write_table(_model(spark, tables_dir), f"{out}/model")
 
@@ -54,28 +59,29 @@ def markov_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_starting_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return mk.top_starting_words(_model(spark, tables_dir), k)
+    return mk.top_starting_words(_counts(spark, tables_dir), k)
 
 
 def most_likely_next(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mk.most_likely_next(_model(spark, tables_dir))
+    return mk.most_likely_next(_counts(spark, tables_dir))
 
 
 def weighted_draws(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One seeded draw per request from its start state."""
-    return gen.weighted_draws(_t(spark, tables_dir, "generation_requests"), _model(spark, tables_dir))
+    return gen.weighted_draws(_t(spark, tables_dir, "generation_requests"), _counts(spark, tables_dir))
 
 
 def random_sentences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One seeded random sentence per request; the transition counts are stored once for the walk."""
     out = out_dir or fresh_dir(spark, "random_sentences")
-    model = _stored_model(spark, tables_dir, out)
-    return gen.random_sentences(spark, _t(spark, tables_dir, "generation_requests"), model, f"{out}/random")
+    counts = write_table(_counts(spark, tables_dir), f"{out}/counts")
+    return gen.random_sentences(spark, _t(spark, tables_dir, "generation_requests"), counts, f"{out}/random")
 
 
 def greedy_sentences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One greedy sentence per request; only each state's best successor is stored."""
     out = out_dir or fresh_dir(spark, "greedy_sentences")
-    model = _stored_model(spark, tables_dir, out)
-    best = mk.most_likely_next(model)
+    best = mk.most_likely_next(_counts(spark, tables_dir))
     return gen.greedy_sentences(spark, _t(spark, tables_dir, "generation_requests"), best, f"{out}/greedy")
 
 
