@@ -93,11 +93,23 @@ def topic_first_day(spans: DataFrame, records: DataFrame, summaries: DataFrame)
     inside = first_days.join(mail, "day").where(
         (F.col("date_utc_epoch") > F.col("first_ms")) & (F.col("date_utc_epoch") < F.col("last_ms"))
     )
-    with_summary = inside.join(summaries, "uuid")
-    w = Window.partitionBy("request_id").orderBy("date_utc_epoch", "uuid")
-    return with_summary.select(
+    with_summary = inside.join(summaries, "uuid").withColumn(
+        "minute", F.floor(F.col("date_utc_epoch") / F.lit(60_000))
+    )
+    # Two-level numbering: a window over each request's minutes (at most 1,440
+    # on one day) gives offsets, then rows are numbered within each minute, so
+    # a day holding much of the archive is not ordered in one task. Ordering by
+    # (minute, time, uuid) is the same as ordering by (time, uuid).
+    per_minute = with_summary.groupBy("request_id", "minute").agg(F.count("*").alias("m_n"))
+    upto = Window.partitionBy("request_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_minute.select(
+        "request_id", "minute", F.coalesce(F.sum("m_n").over(upto), F.lit(0)).alias("offset")
+    )
+    within = Window.partitionBy("request_id", "minute").orderBy("date_utc_epoch", "uuid")
+    numbered = with_summary.withColumn("rn", F.row_number().over(within)).join(offsets, ["request_id", "minute"])
+    return numbered.select(
         "request_id",
-        F.row_number().over(w).cast("int").alias("pos"),
+        (F.col("offset") + F.col("rn")).cast("int").alias("pos"),
         "uuid",
         tf.sent_at("date_utc_epoch").alias("sent_at"),
         F.col("terms").alias("summary"),
