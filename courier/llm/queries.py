@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import bpe, exact_dedup, packing, token_files
+from courier.llm import (
+    bpe,
+    chat_perspectives,
+    embedding_dedup,
+    exact_dedup,
+    minhash_dedup,
+    packing,
+    substring_dedup,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from courier.llm.tokens import tokenizer_path
 from courier.session import fresh_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Businesses that a host name gives away; addresses on such hosts are the labelled ones to block.
+UNWANTED_HOSTS = "casino|bets|pills|adult|ads-|spam"
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -41,3 +56,48 @@ def token_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "token-files")
     token_files.write_token_files(table(spark, tables_dir, "documents"), tokenizer_path(BYTE_VOCABULARY), folder)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a document is kept from training: one in five, by the checksum of its id."""
+    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """The toxicity grammar, learned from the labelled documents that are not held out."""
+    labels = table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.train(table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score from 0 to 1 for every document."""
+    score = toxicity.toxicity_score(toxicity_model(spark, tables_dir))
+    scored = table(spark, tables_dir, "documents").select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block for the address of every page."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    unwanted = url_filter.host_of(F.col("url")).rlike(UNWANTED_HOSTS)
+    return url_filter.judge_urls(pages, pages.select("url", unwanted.cast("int").alias("label")), URL_RULES)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return embedding_dedup.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def chat_renderings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered once for each participant."""
+    return chat_perspectives.rotate_perspectives(table(spark, tables_dir, "conversations"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, at 85 % common three-word shingles."""
+    return minhash_dedup.near_duplicates(table(spark, tables_dir, "documents"), percent=85, size=3)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that a document shares with one of a smaller id."""
+    return substring_dedup.repeated_passages(table(spark, tables_dir, "documents"))
