@@ -133,7 +133,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_col: s
             found = [np.unique(shingles(words.hashes[a:b], size)).tobytes() for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], names=["component", "id", "shingles"])
 
-    texts = source.join(maybe, source.id == maybe.node).select("component", "id", "text").mapInArrow(collect_sets, "component long, id long, shingles binary")
+    # Candidates grow with the documents, so they are never broadcast, however few they are.
+    texts = source.hint("merge").join(maybe, source.id == maybe.node).select("component", "id", "text").mapInArrow(collect_sets, "component long, id long, shingles binary")
     sure = connected_components(linked_members(texts, "component", "id", ["shingles"], similar_sets(percent)))
 
     firsts = sets.select("set_a", "set_b", "first").join(sure, F.col("first") == sure.node, "left")
@@ -148,4 +149,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_c
     """The rows of ``docs`` whose document is kept."""
     found = near_duplicates(docs, percent, size, id_col, text_col)
     dropped = found.where("not kept").select(F.col(id_col).alias("_dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    return docs.hint("merge").join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")

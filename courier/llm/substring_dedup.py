@@ -81,7 +81,8 @@ def near_paragraphs(places: DataFrame, contents: DataFrame) -> DataFrame:
             sets = [np.unique(shingles(w, SHINGLE)).tobytes() for w in words]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], names=["band", "lead", "shingles"])
 
-    texts = wanted.join(places.select("base", "words"), "base").select("band", "lead", F.substring("words", at, F.lit(2 * PARAGRAPH)).alias("words"))
+    # Like all tables here, the paragraphs to compare grow with the documents and are not broadcast.
+    texts = wanted.hint("merge").join(places.select("base", "words"), "base").select("band", "lead", F.substring("words", at, F.lit(2 * PARAGRAPH)).alias("words"))
     return linked_members(texts.mapInArrow(collect_sets, "band long, lead long, shingles binary"), "band", "lead", ["shingles"], similar_sets(PERCENT))
 
 
@@ -105,7 +106,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     similar = connected_components(near_paragraphs(places, contents))
     groups = contents.join(similar, F.col("lead") == F.col("node"), "left").where("node is not null or last_base > lead_base")
     groups = groups.select("band", "content", F.coalesce("component", "lead").alias("component"))
-    shared = write_table(each.join(groups, ["band", "content"]).select("doc_id", (F.col("at") - F.col("base")).alias("start"), "component"), f"{folder}/shared")
+    shared = write_table(each.hint("merge").join(groups, ["band", "content"]).select("doc_id", (F.col("at") - F.col("base")).alias("start"), "component"), f"{folder}/shared")
     keepers = shared.groupBy("component").agg(F.min("doc_id").alias("keep_id"))
     removed = shared.join(keepers, "component").where("doc_id > keep_id")
 
@@ -141,6 +142,6 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with every repeated passage cut from all documents but one; rows and other columns stay."""
     spans = repeated_passages(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_cut_id"))
     spans = spans.agg(F.collect_list(F.struct("first_word", "n_words")).alias("_cut_spans"))
-    joined = docs.join(spans, docs[id_col] == F.col("_cut_id"), "left")
+    joined = docs.hint("merge").join(spans, docs[id_col] == F.col("_cut_id"), "left")
     text = F.when(F.col("_cut_spans").isNull(), docs[text_col]).otherwise(F.pandas_udf(without_words, "string")(docs[text_col], F.col("_cut_spans")))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
