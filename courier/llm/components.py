@@ -98,9 +98,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, k = edges.select(state).first(), 0
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Stored minima leave the join free to split a node with very many links.
+        lowest = write_table(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), f"{folder}/{k}-lowest")
         larger = write_table(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), f"{folder}/{k}-larger")
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = write_table(larger.groupBy("a").agg(F.min("b").alias("low")), f"{folder}/{k}-larger-lowest")
         moved = larger.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         k += 1
         edges = write_table(moved.union(lowest.select("a", F.col("low").alias("b"))).distinct(), f"{folder}/{k}")

@@ -107,8 +107,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = contents.join(similar, F.col("lead") == F.col("node"), "left").where("node is not null or last_base > lead_base")
     groups = groups.select("band", "content", F.coalesce("component", "lead").alias("component"))
     shared = write_table(each.hint("merge").join(groups, ["band", "content"]).select("doc_id", (F.col("at") - F.col("base")).alias("start"), "component"), f"{folder}/shared")
-    keepers = shared.groupBy("component").agg(F.min("doc_id").alias("keep_id"))
-    removed = shared.join(keepers, "component").where("doc_id > keep_id")
+    # Stored, so that the join below can split a passage that very many documents hold.
+    keepers = write_table(shared.groupBy("component").agg(F.min("doc_id").alias("keep_id")), f"{folder}/keepers")
+    removed = shared.hint("merge").join(keepers, "component").where("doc_id > keep_id")
 
     earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
