@@ -23,14 +23,11 @@ def search_summaries(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = requests.where(F.size("terms") > 0).select(
         "request_id", F.array_distinct("terms").alias("terms")
     )
-    need = wanted.select("request_id", F.size("terms").alias("need"))
-    req_terms = wanted.select("request_id", F.explode("terms").alias("term"))
-    doc_terms = summaries.select("uuid", F.explode(F.array_distinct("terms")).alias("term"))
-    matched = req_terms.join(doc_terms, "term").groupBy("request_id", "uuid").agg(
-        F.count("*").alias("got")
-    )
-    hits = matched.join(need, "request_id").where(F.col("got") == F.col("need"))
-    return hits.join(summaries, "uuid").select("request_id", "uuid", F.col("terms").alias("summary"))
+    req_terms = wanted.select("request_id", F.size("terms").alias("need"), F.explode("terms").alias("term"))
+    doc_terms = summaries.select("uuid", "terms", F.explode(F.array_distinct("terms")).alias("term"))
+    matched = req_terms.join(doc_terms, "term").groupBy("request_id", "uuid", "need", "terms").count()
+    hits = matched.where(F.col("count") == F.col("need"))
+    return hits.select("request_id", "uuid", F.col("terms").alias("summary"))
 
 
 def _records_of(records: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
@@ -96,20 +93,26 @@ def topic_first_day(spans: DataFrame, records: DataFrame, summaries: DataFrame)
     with_summary = inside.join(summaries, "uuid").withColumn(
         "minute", F.floor(F.col("date_utc_epoch") / F.lit(60_000))
     )
-    # Two-level numbering: a window over each request's minutes (at most 1,440
-    # on one day) gives offsets, then rows are numbered within each minute, so
-    # a day holding much of the archive is not ordered in one task. Ordering by
-    # (minute, time, uuid) is the same as ordering by (time, uuid).
-    per_minute = with_summary.groupBy("request_id", "minute").agg(F.count("*").alias("m_n"))
-    upto = Window.partitionBy("request_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_minute.select(
-        "request_id", "minute", F.coalesce(F.sum("m_n").over(upto), F.lit(0)).alias("offset")
+    # Three-level numbering: counts give the offsets of each minute in its day (at
+    # most 1,440) and of each instant and uuid prefix in its minute; only rows
+    # that share all of these are ordered together. A day, or one broken clock's
+    # instant, that holds much of the archive is so spread over many tasks, and
+    # the order is still that of (time, uuid).
+    with_summary = with_summary.withColumn("prefix", F.substring("uuid", 1, 3))
+    slot = ["request_id", "minute", "date_utc_epoch", "prefix"]
+    per_slot = with_summary.groupBy(*slot).agg(F.count("*").alias("s_n"))
+    per_minute = per_slot.groupBy("request_id", "minute").agg(F.sum("s_n").alias("m_n"))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = per_minute.select(
+        "request_id", "minute", F.coalesce(F.sum("m_n").over(before("request_id").orderBy("minute")), F.lit(0)).alias("m_offset")
     )
-    within = Window.partitionBy("request_id", "minute").orderBy("date_utc_epoch", "uuid")
-    numbered = with_summary.withColumn("rn", F.row_number().over(within)).join(offsets, ["request_id", "minute"])
+    in_minute = before("request_id", "minute").orderBy("date_utc_epoch", "prefix")
+    slots = per_slot.select(*slot, F.coalesce(F.sum("s_n").over(in_minute), F.lit(0)).alias("s_offset"))
+    within = Window.partitionBy(*slot).orderBy("uuid")
+    numbered = with_summary.withColumn("rn", F.row_number().over(within)).join(slots, slot).join(minutes, ["request_id", "minute"])
     return numbered.select(
         "request_id",
-        (F.col("offset") + F.col("rn")).cast("int").alias("pos"),
+        (F.col("m_offset") + F.col("s_offset") + F.col("rn")).cast("int").alias("pos"),
         "uuid",
         tf.sent_at("date_utc_epoch").alias("sent_at"),
         F.col("terms").alias("summary"),

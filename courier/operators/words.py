@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from courier.functions import text as tx
 from courier.sources.mail import one_per_uuid
 
+# Tokens that a frequent-items sketch tracks, several MB at most.
+TRACKED_TERMS = 65_536
+
 
 def bodies(records: DataFrame) -> DataFrame:
     """(uuid, body), one row per uuid."""
@@ -75,14 +78,14 @@ def blank_body_count(mail: DataFrame) -> DataFrame:
 def heavy_hitter_terms(mail: DataFrame, support: float = 0.01) -> DataFrame:
     """(term, est_n): letter tokens making up at least ``support`` of all token occurrences.
 
-    Counts are combined map-side per task (bounded hash maps that spill), so only
-    per-task partial counts cross the network. The counts reported are exact; the
-    total T is a scalar over the same aggregate, which Spark computes once.
+    Every task keeps a frequent-items sketch of ``TRACKED_TERMS`` tokens, and only
+    sketches cross the network. An estimate is off by less than 0.01 % of all
+    occurrences, so a cut between half of ``support`` and all of it reports every
+    token above ``support`` and none below half of it.
     """
-    counts = (
-        mail.select(F.explode(tx.letter_tokens("body")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("est_n"))
+    terms = mail.select(F.explode(tx.letter_tokens("body")).alias("term"))
+    found = terms.agg(
+        F.expr(f"approx_top_k(term, {int(2 / support)}, {TRACKED_TERMS})").alias("top"), F.count("*").alias("total")
     )
-    total = counts.agg(F.sum("est_n")).scalar()
-    return counts.where(F.col("est_n") >= F.lit(support) * total)
+    each = found.select("total", F.explode("top").alias("t")).select("total", "t.item", "t.count")
+    return each.where(F.col("count") >= 0.75 * support * F.col("total")).select(F.col("item").alias("term"), F.col("count").alias("est_n"))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courier.functions.time import sent_at
@@ -16,8 +14,6 @@ from courier.sources.mail import canonical_mail, one_per_uuid, parse_mail_json
 from courier.sources.store import write_table
 from courier.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mail_records")
@@ -33,28 +29,32 @@ def _owners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_mail_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load exported records into the canonical mail table, one row per uuid.
 
-    Reads with the declared schema, drops whole-row repeats, writes the table
-    and logs rows read and rows written.
+    Reads with the declared schema, drops whole-row repeats and writes the table.
+    The numbers of rows read and written are stored beside it, in ``<out>-report``.
     """
     records = _records(spark, tables_dir)
     out = out_dir or fresh_dir(spark, "mail_archive")
-    stored = write_table(canonical_mail(records), out)
-    log.info("load_mail_archive: read %d rows, wrote %d rows to %s", records.count(), stored.count(), out)
+    seen = Observation()
+    stored = write_table(canonical_mail(records.observe(seen, F.count(F.lit(1)).alias("n"))), out)
+    report = spark.range(1).select(F.lit(seen.get["n"]).alias("rows_read"), F.lit(stored.count()).alias("rows_written"))
+    write_table(report, f"{out}-report")
     return stored
 
 
 def load_mail_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse a JSON-lines export; write parsed rows and quarantine invalid lines."""
+    """Parse a JSON-lines export; write parsed rows and quarantine invalid lines.
+
+    One pass stores both: the rows under ``valid=true`` and, with their text, the
+    quarantined lines under ``valid=false``.
+    """
     lines = read_table(spark, tables_dir, "mail_json_lines")
     parsed = parse_mail_json(lines)
     out = out_dir or fresh_dir(spark, "mail_json")
-    parsed.where(~F.col("valid")).select("line_id", "file_name", "line").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
-    good = parsed.where(F.col("valid")).select(
-        "line_id", "file_name", "sender", "recipients", "subject", "date_header", "message_id", "payload"
-    )
-    return write_table(good, f"{out}/mail")
+    rejected = F.when(~F.col("valid"), F.col("line")).alias("line")
+    fields = ["line_id", "file_name", "sender", "recipients", "subject", "date_header", "message_id", "payload"]
+    parsed.select(*fields, rejected, "valid").write.mode("overwrite").partitionBy("valid").parquet(out)
+    schema = parsed.select(*fields, "line", "valid").schema
+    return spark.read.schema(schema).parquet(out).where(F.col("valid")).select(*fields)
 
 
 def json_sender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

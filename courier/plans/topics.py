@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,9 @@ from courier.operators import search as se
 from courier.operators import tfidf as ti
 from courier.operators.words import bodies
 from courier.session import fresh_dir
-from courier.sources.store import export_text, is_complete, store_and_reload, summary_lines, write_table
+from courier.sources.store import export_text, is_complete, summary_lines, write_table
 from courier.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +90,7 @@ def build_tfidf_index(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Tokenise all mail, build the vocabulary and write the TF-IDF index.
 
     The (uuid, term) counts are stored once and every later step reads them.
-    Logs N and the number of tokens found in exactly one mail.
+    N and the number of tokens found in exactly one mail are stored in ``<out>/report``.
     """
     records = _records(spark, tables_dir)
     out = out_dir or fresh_dir(spark, "tfidf_index")
@@ -101,16 +98,16 @@ def build_tfidf_index(spark: SparkSession, tables_dir: str, out_dir: str | None
     doc_freq = ti.document_frequency(counts)
     index = ti.score(ti.term_frequency(counts, ti.vocabulary(doc_freq)), ti.n_documents(records))
     stored = write_table(index.select("uuid", "term", "tf", "df", "max_tf", "tfidf"), f"{out}/index")
-    n_docs = records.agg(F.count_distinct("uuid")).first()[0]
-    single = ti.single_document_terms(doc_freq).first()[0]
-    log.info("build_tfidf_index: N=%d, single-document tokens=%d", n_docs, single)
+    single = ti.single_document_terms(doc_freq)
+    report = records.agg(F.count_distinct("uuid").alias("n_mails"), F.lit(single.scalar()).alias("n_single_mail_tokens"))
+    write_table(report, f"{out}/report")
     return stored
 
 
 def tfidf_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the TF-IDF table and read it back; writing again replaces it."""
     out = out_dir or fresh_dir(spark, "tfidf")
-    return store_and_reload(_index(spark, tables_dir).select("uuid", "term", "tfidf"), out)
+    return write_table(_index(spark, tables_dir).select("uuid", "term", "tfidf"), out)
 
 
 def text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -136,7 +133,9 @@ def topic_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
-    summaries = _summaries(spark, tables_dir)
+    # Searching and numbering both read the summaries: they are computed once.
+    out = fresh_dir(spark, "topic_first_day")
+    summaries = write_table(_summaries(spark, tables_dir), f"{out}/summaries")
     spans = se.topic_time_span(se.search_summaries(summaries, _requests(spark, tables_dir)), records)
     return se.topic_first_day(spans, records, summaries)
 

@@ -128,18 +128,21 @@ def parse_mail_json(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse JSON-lines text against the declared object schema.
 
     Adds ``valid`` (the line is one JSON object) and the parsed fields. A line
-    is valid when it parses as a JSON object at all (a string map), which
-    rules out empty, truncated, scalar and array lines; the fields come from
-    the typed parse, so an object whose ``headers`` is not itself an object
-    stays valid with NULL header fields.
+    is valid when its whole text is an object in strict JSON. The parser stops
+    after the first value, so the line is also parsed inside a list, which
+    shows a second value, and inside an object, which shows trailing text. The
+    fields come from the typed parse, so an object whose ``headers`` is not
+    itself an object stays valid with NULL header fields.
     """
     line = F.col(line_col)
-    as_object = F.from_json(line, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
-    looks_like_object = F.regexp_like(line, F.lit(r"^\s*\{"))
-    parsed = F.from_json(line, MAIL_JSON_OBJECT, {"mode": "PERMISSIVE"})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_list = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "map<string,string>", strict)
+    whole_object = F.regexp_like(line, F.lit(r"^\s*\{")) & (F.size(in_list) == 1) & in_object.isNotNull()
+    parsed = F.from_json(line, MAIL_JSON_OBJECT, strict)
     return (
         lines.withColumn("_obj", parsed)
-        .withColumn("valid", F.coalesce(looks_like_object & as_object.isNotNull(), F.lit(False)))
+        .withColumn("valid", F.coalesce(whole_object, F.lit(False)))
         .select(
             "*",
             F.col("_obj.headers.From").alias("sender"),

@@ -21,12 +21,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (all files, recursively)."""
-    fs, p = _fs_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder was fully written (it holds ``_SUCCESS``)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -46,11 +40,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def store_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Round trip through a stored Parquet table; reruns replace, never append."""
-    return write_table(df, path)
-
-
 def summary_lines(summaries: DataFrame) -> DataFrame:
     """(value): 'uuid<TAB>term,term,...' per summary."""
     return summaries.select(

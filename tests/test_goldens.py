@@ -335,3 +335,38 @@ def test_subject_threads_strip_markers(spark):
     )
     got = {r.thread: (r.n, r.n_senders) for r in sd.subject_threads(recs).collect()}
     assert got == {"budget": (3, 2), "reply needed": (1, 0)}
+
+
+def test_json_lines_are_valid_only_as_one_strict_object(spark):
+    from courier.sources.mail import parse_mail_json
+
+    # Damaged lines made up for the test.
+    lines = {
+        '{"headers": {"From": "a@example.com"}, "payload": "x"}': True,
+        ' {"payload": null} ': True,
+        "{}": True,
+        '{"payload": "x"} trailing': False,
+        '{"payload": "x"}{"payload": "y"}': False,
+        '{"payload": "x"}, {"payload": "y"}': False,
+        '{"payload": "x"}]': False,
+        "{'payload': 'x'}": False,
+        '{"payload": NaN}': False,
+        '[{"payload": "x"}]': False,
+        '{"payload": "x"': False,
+        '"text"': False,
+        "": False,
+        None: False,
+    }
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.valid for r in parse_mail_json(rows).collect()} == lines
+
+
+def test_first_day_numbers_many_records_of_one_instant(spark):
+    from courier.operators.search import topic_first_day
+
+    spans = spark.createDataFrame([(1, 0, 1000)], "request_id long, first_ms long, last_ms long")
+    ids = [f"{k * 7919 % 100:03d}-{k}" for k in range(100)]
+    records = spark.createDataFrame([(i, 500) for i in ids] + [("zzz", 400), ("000", 1000)], "uuid string, date_utc_epoch long")
+    summaries = records.select("uuid").selectExpr("uuid", "array('term') as terms")
+    got = sorted((r.pos, r.uuid) for r in topic_first_day(spans, records, summaries).collect())
+    assert got == list(enumerate(["zzz", *sorted(ids)], start=1))

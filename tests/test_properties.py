@@ -94,7 +94,8 @@ def test_generation_resumes_from_stored_steps(spark, sf0001):
     known = best.where(F.col("w1") != gen.PARKED)
     pick = lambda w, s: gen.greedy_pick(w, best, how="inner")
     partial = gen.walk(spark, reqs, pick, known, f"{out}/walk", steps_per_write=2, max_steps=4)
-    assert partial.count() < reqs.count()
+    assert partial.count() == reqs.count()
+    assert partial.where(~F.col("done")).count() > 0
     best = mk.most_likely_next(model)
     resumed = gen.greedy_sentences(spark, reqs, best, out)
     fresh = gen.greedy_sentences(spark, reqs, best, fresh_dir(spark, "fresh"))
