@@ -9,6 +9,7 @@ everything in range. Similarities are verified in double precision.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ LEAST = 0.98
 SHARD, MAX_CENTRES, OVERLAP = 1000, 2048, 3
 # Largest shard that one task takes whole; a larger one is dealt out again.
 LARGEST = 8192
-DEGREE, PRUNE, BEAM = 24, 1.2, 32
+DEGREE, PRUNE, BEAM = 24, 1.2, 16
 # Similarity down to which the walk goes on from what it has found.
 RANGE = 0.9
 
@@ -54,18 +55,29 @@ def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
 
 def in_range(vectors: np.ndarray, graph: list[np.ndarray], start: int, query: int) -> np.ndarray:
     """Nodes with a similarity of ``LEAST`` or more to a node, found over the graph from ``start``."""
-    target = vectors[query]
-    similar = {start: float(vectors[start] @ target)}
-    frontier, done = [start], set()
-    while frontier:
-        node = max(frontier, key=similar.__getitem__)
-        done.add(node)
-        fresh = [n for n in graph[node].tolist() if n not in similar]
-        if fresh:
-            similar.update(zip(fresh, (vectors[fresh] @ target).tolist(), strict=True))
-        best = sorted(similar, key=similar.__getitem__, reverse=True)
-        frontier = [n for k, n in enumerate(best) if n not in done and (k < BEAM or similar[n] >= RANGE)]
-    return np.array([n for n, s in similar.items() if s >= LEAST - 1e-9 and n != query], dtype=int)
+    target, seen = vectors[query], np.zeros(len(vectors), bool)
+    seen[start] = True
+    first = float(vectors[start] @ target)
+    waiting, best = [(-first, start)], [first]
+    found = [start] if first >= LEAST - 1e-9 else []
+    while waiting:
+        similar, node = heapq.heappop(waiting)
+        if -similar < best[0] and len(best) == BEAM and -similar < RANGE:
+            break
+        near = graph[node]
+        near = near[~seen[near]]
+        seen[near] = True
+        for s, n in zip((vectors[near] @ target).tolist(), near.tolist(), strict=True):
+            if len(best) < BEAM:
+                heapq.heappush(best, s)
+            elif s > best[0]:
+                heapq.heapreplace(best, s)
+            elif s < RANGE:
+                continue
+            heapq.heappush(waiting, (-s, n))
+            if s >= LEAST - 1e-9:
+                found.append(n)
+    return np.array([n for n in found if n != query], dtype=int)
 
 
 def unit(vectors) -> np.ndarray:
