@@ -4,7 +4,8 @@ Vectors of a label are dealt to overlapping shards around sampled centres. Each
 builds a graph in which a neighbour is pruned when a kept one is much nearer to it. A
 vector's neighbour lists from all of its shards are united, and every vector is then
 looked up in its home shard: a greedy walk from the medoid, followed by an expansion over
-everything in range. Similarities are verified in double precision.
+everything in range. A shard too large for one task is split into blocks, and its vectors
+are looked up in each of them. Similarities are verified in double precision.
 """
 
 from __future__ import annotations
@@ -53,9 +54,9 @@ def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def in_range(vectors: np.ndarray, graph: list[np.ndarray], start: int, query: int) -> np.ndarray:
-    """Nodes with a similarity of ``LEAST`` or more to a node, found over the graph from ``start``."""
-    target, seen = vectors[query], np.zeros(len(vectors), bool)
+def in_range(vectors: np.ndarray, graph: list[np.ndarray], start: int, target: np.ndarray) -> np.ndarray:
+    """Nodes with a similarity of ``LEAST`` or more to ``target``, found over the graph from ``start``."""
+    seen = np.zeros(len(vectors), bool)
     seen[start] = True
     first = float(vectors[start] @ target)
     waiting, best = [(-first, start)], [first]
@@ -77,7 +78,7 @@ def in_range(vectors: np.ndarray, graph: list[np.ndarray], start: int, query: in
             heapq.heappush(waiting, (-s, n))
             if s >= LEAST - 1e-9:
                 found.append(n)
-    return np.array([n for n in found if n != query], dtype=int)
+    return np.array(found, dtype=int)
 
 
 def unit(vectors) -> np.ndarray:
@@ -93,8 +94,11 @@ def build_shard(shard: pd.DataFrame) -> pd.DataFrame:
 
 
 def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """(id, other, n): copies that are linked to each vector at home here, and links that connect them."""
+    """(id, other, n): copies that are linked to each vector asked for here, and links that connect them."""
     shard = shard.sort_values("id", ignore_index=True)
+    asked, shard = shard[shard["asked"]], shard[shard["member"]].reset_index(drop=True)
+    if asked.empty or shard.empty:
+        return pd.DataFrame({"id": [], "other": [], "n": []}, dtype="int64")
     ids, copies, vectors = shard["id"].to_numpy(), shard["copies"].to_numpy(), unit(shard["vector"])
     place = {i: k for k, i in enumerate(ids.tolist())}
     graph = [{place[n] for n in near if n in place} for near in shard["near"]]
@@ -103,23 +107,23 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
             graph[other].add(node)
     graph = [np.array(sorted(g), dtype=int) for g in graph]
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    top, rows = np.arange(len(ids)), []
+    top, rows = {}, []
 
     def root(node: int) -> int:
-        while top[node] != node:
-            top[node] = node = top[top[node]]
+        while (above := top.get(node, node)) != node:
+            top[node] = node = top.get(above, above)
         return node
 
-    for query in np.flatnonzero(shard["home"].to_numpy()).tolist():
-        found = in_range(vectors, graph, medoid, query)
-        found = found[(vectors[found] * vectors[query]).sum(axis=1) >= LEAST]
+    for query, target in zip(asked["id"].tolist(), unit(asked["vector"]), strict=True):
+        found = in_range(vectors, graph, medoid, target)
+        found = found[((vectors[found] * target).sum(axis=1) >= LEAST) & (ids[found] != query)]
         if len(found):
-            rows.append((ids[query], ids[query], copies[found].sum()))
-        for other in found.tolist():
+            rows.append((query, query, copies[found].sum()))
+        for other in ids[found].tolist():
             a, b = sorted((root(query), root(other)))
             if a != b:
                 top[b] = a
-                rows.append((ids[b], ids[a], 0))
+                rows.append((b, a, 0))
     return pd.DataFrame(rows, columns=["id", "other", "n"]).astype("int64")
 
 
@@ -156,14 +160,20 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     fields = "label int, vector array<double>, id long, copies long"
     dealt = classes.select(F.col("label").cast("int"), "vector", "id", "copies").mapInPandas(deal, f"{fields}, shard int, width int, home boolean")
     dealt = write_table(dealt, f"{folder}/dealt")
-    # A shard above the limit is split; its members then meet the queries of every block.
+    # A shard above the limit is split into blocks by id.
     sizes = dealt.groupBy("label", "shard", "width").agg(F.ceil(F.count(F.lit(1)) / LARGEST).cast("int").alias("blocks"))
     keys = ["label", "shard", "width", "block"]
-    placed = dealt.join(sizes, ["label", "shard", "width"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = dealt.join(sizes, keys[:3]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     lists = placed.groupBy(*keys).applyInPandas(build_shard, "id long, near array<long>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    graph = placed.join(united, "id")
-    found = write_table(graph.groupBy(*keys).applyInPandas(search_shard, "id long, other long, n long"), f"{folder}/found")
+    # The vectors of each block are looked up in every block of their home shard.
+    own, home = F.col("block"), F.col("home")
+    role = lambda block, of, member, asked: F.struct(block.alias("block"), of.alias("of"), member.alias("member"), asked.alias("asked"))
+    blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    as_member = F.transform(blocks, lambda k: role(own, k, F.lit(True), home & (k == own)))
+    as_asked = F.transform(F.filter(blocks, lambda k: home & (k != own)), lambda k: role(k, own, F.lit(False), F.lit(True)))
+    roles = placed.join(united, "id").withColumn("role", F.explode(F.concat(as_member, as_asked))).select(*keys[:3], "role.*", "id", "vector", "copies", "near")
+    found = write_table(roles.groupBy(*keys, "of").applyInPandas(search_shard, "id long, other long, n long"), f"{folder}/found")
 
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("others"))

@@ -8,13 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courier.llm import embedding_dedup
 from courier.llm.chat_perspectives import rotate_perspectives
 from courier.llm.components import connected_components, linked_members
 from courier.llm.embedding_dedup import near_vectors
 from courier.llm.url_filter import judge_urls
 
 
-def test_near_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("largest", [8192, 60])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, largest):
+    monkeypatch.setattr(embedding_dedup, "LARGEST", largest)
     draw = np.random.default_rng(3)
     rows = []
     for k in range(600):
