@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +22,10 @@ from courier.llm.tokens import ChunkIds, as_bytes, special_tokens, word_pieces
 
 # Stands for the end-of-word suffix, so that a word's last letter is one character longer.
 WORD_END = "\0"
-# Pairs remembered by the compatibility test, per Python worker.
-CACHED_PAIRS = 1_000_000
+# Remembered per Python worker: pairs by the compatibility test, and ids of chunks and of words.
+CACHED_PAIRS, CACHED_WORDS = 300_000, 250_000
+# Texts encoded at a time.
+ROWS = 500
 
 
 class PrefixEncoder:
@@ -111,7 +113,7 @@ class PrefixEncoder:
 def chunk_table(path: str) -> ChunkIds:
     """Ids of space-separated chunks: special tokens first, then the words between them."""
     specials, pieces, words = special_tokens(path), word_pieces(path), PrefixEncoder(path)
-    known = ChunkIds(lambda word: as_bytes(words.encode(word)))
+    known = ChunkIds(lambda word: as_bytes(words.encode(word)), CACHED_WORDS)
 
     def encode_chunk(chunk: str) -> bytes:
         found = [(at, -len(s), s) for s in specials if (at := chunk.find(s)) >= 0]
@@ -120,27 +122,18 @@ def chunk_table(path: str) -> ChunkIds:
         at, _, special = min(found)
         return encode_chunk(chunk[:at]) + as_bytes([specials[special]]) + encode_chunk(chunk[at + len(special) :])
 
-    return ChunkIds(encode_chunk)
+    return ChunkIds(encode_chunk, CACHED_WORDS)
 
 
-def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ids array<int>): token ids of every whole text under the word vocabulary at ``path``.
-
-    One row per input row, repeated rows included. A null or empty text has no ids.
-    Other columns are not read.
-    """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = chunk_table(path)
-        for batch in batches:
-            texts = [(t.as_py() or "").replace("\n", " ").split(" ") for t in batch.column(1)]
-            ids = [b"".join(map(table.__getitem__, chunks)) for chunks in texts]
+def encode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """(id, text) -> (id, ids)."""
+    table = chunk_table(path)
+    for batch in batches:
+        for part in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+            ids = [b"".join(map(table.__getitem__, (t.as_py() or "").replace("\n", " ").split(" "))) for t in part.column(1)]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=[id_col, "ids"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, ids array<int>")
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=["id", "ids"])
 
 
 @lru_cache(maxsize=2)
@@ -153,21 +146,47 @@ def token_strings(path: str) -> list[str]:
     return [by_id.get(i, "") for i in range(max(by_id) + 1)]
 
 
+def decode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """(id, ids) -> (id, ids, decoded)."""
+    strings = token_strings(path)
+    for batch in batches:
+        for part in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+            texts = [" ".join(map(strings.__getitem__, ids.values.to_pylist())) if ids.is_valid else "" for ids in part.column(1)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["id", "ids", "decoded"])
+
+
+def map_rows(rows: DataFrame, columns: list[str], fields: str, work: Callable) -> DataFrame:
+    """What ``work`` makes of the batches of ``columns``: the first one as it is, then ``fields``."""
+    name, kind = columns[0], rows.schema[columns[0]].dataType.simpleString()
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in work(batches):
+            yield batch.rename_columns([name, *batch.schema.names[1:]])
+
+    return rows.select(*columns).mapInArrow(named, f"`{name}` {kind}, {fields}")
+
+
+def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids array<int>): token ids of every whole text under the word vocabulary at ``path``.
+
+    One row per input row, repeated rows included. A null or empty text has no ids.
+    Other columns are not read.
+    """
+    return map_rows(docs, [id_col, text_col], "ids array<int>", lambda batches: encode_batches(batches, path))
+
+
 def decode_ids(encoded: DataFrame, path: str, id_col: str = "doc_id") -> DataFrame:
     """(id, ids, decoded): the text that the vocabulary's tokenizer gives for each row's ids.
 
     The word vocabulary has no decoder, so its tokens are joined by one space, special ones
     included. No ids decode to an empty text; null ids count as none.
     """
+    return map_rows(encoded, [id_col, "ids"], "ids array<int>, decoded string", lambda batches: decode_batches(batches, path))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = token_strings(path)
-        for batch in batches:
-            texts = [" ".join(map(strings.__getitem__, ids.values.to_pylist())) if ids.is_valid else "" for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[id_col, "ids", "decoded"])
 
-    kind = encoded.schema[id_col].dataType.simpleString()
-    return encoded.select(id_col, "ids").mapInArrow(decode, f"`{id_col}` {kind}, ids array<int>, decoded string")
+def encode_and_decode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids, decoded) of every text: ``decode_ids`` of ``encode_texts`` in one pass of one Python worker."""
+    return map_rows(docs, [id_col, text_col], "ids array<int>, decoded string", lambda batches: decode_batches(encode_batches(batches, path), path))
 
 
 def token_digests(decoded: DataFrame, id_col: str = "doc_id") -> DataFrame:

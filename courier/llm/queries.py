@@ -35,8 +35,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def encoded_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded: doc_id, n_tokens and digests of the ids and of the decoded text."""
     path = tokenizer_path(WORD_VOCABULARY)
-    encoded = bpe.encode_texts(table(spark, tables_dir, "documents"), path)
-    return bpe.token_digests(bpe.decode_ids(encoded, path))
+    return bpe.token_digests(bpe.encode_and_decode(table(spark, tables_dir, "documents"), path))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
