@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courier.functions.time import sent_at
@@ -10,7 +12,7 @@ from courier.operators import mailbox as mb
 from courier.operators import senders as sd
 from courier.operators.sampling import sample_rows as _sample
 from courier.session import fresh_dir
-from courier.sources.mail import canonical_mail, one_per_uuid, parse_mail_json
+from courier.sources.mail import base_name, canonical_mail, one_per_uuid, parse_mail_json, read_export_lines
 from courier.sources.store import write_table
 from courier.sources.tables import read_table
 
@@ -57,6 +59,18 @@ def load_mail_json(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.schema(schema).parquet(out).where(F.col("valid")).select(*fields)
 
 
+def load_export_files(spark: SparkSession, folder: str, out_dir: str | None = None, file_name: Callable[[Column], Column] = base_name) -> DataFrame:
+    """Load a folder tree of JSON-lines files, gzipped or plain; every line and whether it is one JSON object.
+
+    Writes the mail parsed from the valid lines under ``<out>/mail/is_object=true`` and sets
+    the other lines aside, with file name and line number, under ``is_object=false``.
+    """
+    out = out_dir or fresh_dir(spark, "export_files")
+    parsed = parse_mail_json(read_export_lines(spark, folder, f"{out}/lines", file_name)).withColumnRenamed("valid", "is_object")
+    parsed.write.mode("overwrite").partitionBy("is_object").parquet(f"{out}/mail")
+    return spark.read.schema(parsed.schema).parquet(f"{out}/mail").select("file_name", "line_no", "line", "is_object")
+
+
 def json_sender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid JSON lines per From header text; lines without one form the NULL row."""
     parsed = parse_mail_json(read_table(spark, tables_dir, "mail_json_lines")).where(F.col("valid"))

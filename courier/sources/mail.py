@@ -7,11 +7,14 @@ trimmed or case-folded, so exact-match semantics stay with the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courier.functions.time import sent_at
+from courier.sources.store import write_table
 
 CANONICAL_COLUMNS = (
     "uuid", "message_id", "sender", "sent_at", "body",
@@ -104,6 +107,42 @@ def read_avro_mail(spark, path: str, fmt: str = "avro") -> DataFrame:
     return canonical_from_avro_records(spark.read.format(fmt).load(path))
 
 
+def unescaped(path: Column) -> Column:
+    """A path with its ``%XX`` escapes decoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def base_name(path: Column) -> Column:
+    """The last part of a path, without ``.gz``."""
+    return F.regexp_replace(F.element_at(F.split(path, "/"), -1), r"\.gz$", "")
+
+
+def read_export_lines(spark: SparkSession, folder: str, work_dir: str, file_name: Callable[[Column], Column] = base_name) -> DataFrame:
+    """(file_name, line_no, line) for every line of the text files anywhere under ``folder``.
+
+    Files ending in ``.gz`` are unpacked. Only a line feed ends a line; lines are numbered
+    from 1 in each file, and empty ones count. ``file_name`` turns a file's path into its name.
+
+    Large plain files are read in several parts at once. Lines are numbered within a part,
+    and the parts of a file by the lines before them, so no task has to hold a whole file.
+    The lines are stored in ``work_dir`` with their numbers in the part.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    raw = write_table(
+        lines.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        ),
+        work_dir,
+    )
+    parts = raw.groupBy("path", "part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("path", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return raw.join(offsets, ["path", "part"]).select(file_name(unescaped(F.col("path"))).alias("file_name"), (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+
 # Declared schema of one JSON-lines export object.
 MAIL_JSON_OBJECT = T.StructType(
     [

@@ -370,3 +370,26 @@ def test_first_day_numbers_many_records_of_one_instant(spark):
     summaries = records.select("uuid").selectExpr("uuid", "array('term') as terms")
     got = sorted((r.pos, r.uuid) for r in topic_first_day(spans, records, summaries).collect())
     assert got == list(enumerate(["zzz", *sorted(ids)], start=1))
+
+
+def test_export_files_keep_every_line_in_order(spark, tmp_path):
+    import gzip
+
+    from courier.plans.archive import load_export_files
+
+    # Made-up lines: an object, an empty line, a carriage return, text after an object, a list.
+    odd = ['{"payload": "a"}', "", '{"payload": "b"}\r', '{"a": 1} x', "[1]", " é ", '{"payload": "a"}']
+    many = [f'{{"payload": "{k}"}}' for k in range(5000)]
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "deep" / "odd +1.json.gz").write_bytes(gzip.compress("".join(f"{x}\n" for x in odd).encode()))
+    (tmp_path / "in" / "many.json").write_text("".join(f"{x}\n" for x in many))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        got = load_export_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    valid = [True, False, True, False, False, False, True]
+    want = {("odd +1.json", k + 1, x, v) for k, (x, v) in enumerate(zip(odd, valid, strict=True))}
+    want |= {("many.json", k + 1, x, True) for k, x in enumerate(many)}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
