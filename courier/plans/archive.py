@@ -117,7 +117,6 @@ def merge_mail_batch(
     out = out_dir or fresh_dir(spark, "archive")
     write_table(records.where(F.col("loaded_at") < t).dropDuplicates(["uuid"]), f"{out}/v=00000")
     batch = records.where(F.col("loaded_at") >= t)
-    merge_by_key(spark, out, batch, "uuid")
     return merge_by_key(spark, out, batch, "uuid")
 
 

@@ -393,3 +393,14 @@ def test_export_files_keep_every_line_in_order(spark, tmp_path):
     want = {("odd +1.json", k + 1, x, v) for k, (x, v) in enumerate(zip(odd, valid, strict=True))}
     want |= {("many.json", k + 1, x, True) for k, x in enumerate(many)}
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
+    from courier.operators.archive import merge_by_key
+
+    table = lambda rows: spark.createDataFrame(rows, "uuid string, body string")
+    table([("a", "old"), ("b", "stays")]).write.parquet(str(tmp_path / "v=00000"))
+    batch = table([("a", "new"), ("c", "added"), ("c", "added")])
+    for _ in range(2):
+        merged = merge_by_key(spark, str(tmp_path), batch, "uuid")
+        assert sorted(map(tuple, merged.collect())) == [("a", "new"), ("b", "stays"), ("c", "added")]
