@@ -19,9 +19,12 @@ from courier.llm import (
 )
 from courier.llm.tokens import tokenizer_path
 from courier.session import fresh_dir
+from courier.sources.store import write_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+# Parts in which the drawn training texts are stored; their number is bounded too.
+TRAINING_PARTS = 32
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 # Businesses that a host name gives away; addresses on such hosts are the labelled ones to block.
@@ -63,9 +66,13 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
-    """The toxicity grammar, learned from the labelled documents that are not held out."""
-    labels = table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train(table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """The toxicity grammar, learned from labelled documents that are not held out.
+
+    The drawn texts are stored, as training reads them several times.
+    """
+    labels = toxicity.draw_labels(table(spark, tables_dir, "labels").where(~held_out()))
+    texts = table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    return toxicity.train(write_table(texts.repartition(TRAINING_PARTS), fresh_dir(spark, "toxicity-texts")))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

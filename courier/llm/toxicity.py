@@ -179,6 +179,19 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[floa
     return tuple(at.tolist())
 
 
+def draw_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", most: int = MAX_TRAINING) -> DataFrame:
+    """(id, label) of at most ``most`` labelled rows, drawn evenly by a hash of their ids.
+
+    Rows without an id or a label are left out. Drawn before the texts are looked up, the labels are few
+    enough to broadcast, whatever the number of documents.
+    """
+    rows = labels.select(id_col, label_col).dropna()
+    # A tenth more than needed pass the first filter, so that only these have to be ordered.
+    passing = min(1.0, 1.1 * most / max(1, rows.count()))
+    order = F.xxhash64(id_col)
+    return rows.where(F.pmod(order, F.lit(1_000_000)) < int(passing * 1_000_000)).orderBy(order, id_col).limit(most)
+
+
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Model:
     """A model from labelled texts, of which up to about ``MAX_TRAINING`` are used.
 

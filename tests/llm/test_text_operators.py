@@ -163,6 +163,17 @@ def test_shared_passages_are_cut_from_all_but_one(spark, docs, empty):
     assert substring_dedup.cut_repeated_passages(empty).count() == 0
 
 
+def test_drawn_labels_are_bounded_and_repeatable(spark):
+    rows = [(k, k % 2 if k % 5 else None, "x") for k in range(4000)] + [(None, 1, "x")]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    drawn = sorted(map(tuple, toxicity.draw_labels(labels, most=300).collect()))
+    labelled = {r[:2] for r in rows if None not in r}
+    assert 250 < len(drawn) <= 300 and set(drawn) <= labelled
+    assert drawn == sorted(map(tuple, toxicity.draw_labels(labels.repartition(7), most=300).collect()))
+    assert toxicity.draw_labels(labels).count() == len(labelled)
+    assert toxicity.draw_labels(labels.where("toxic > 1")).count() == 0
+
+
 def test_toxicity_is_learned_and_spares_other_texts(spark, docs, empty):
     # Invented insults stand for real ones.
     insults = ["glorbo", "snazzik", "frumpet"]
