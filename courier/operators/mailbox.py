@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courier.functions import text as tx
+from courier.functions.time import sent_at
 from courier.sources.mail import field
 
 HISTOGRAM_BUCKETS = 100
@@ -191,3 +193,33 @@ def folder_report(per_user: DataFrame, pairs: DataFrame, buckets: int = HISTOGRA
         trimmed.select("trimmed_mean").scalar().alias("trimmed_mean"),
         trimmed.select("trimmed_stdev").scalar().alias("trimmed_stdev"),
     )
+
+
+def unique_messages(records: DataFrame) -> DataFrame:
+    """One row per message, with the mailboxes that hold a copy and whether all copies agree.
+
+    Records of the same ``message_id`` are copies; a record without one stands for itself. The
+    copies are grouped by digests of their contents, so bodies are shuffled once, and only
+    those of the records that stay.
+    """
+    content = F.sha2(F.to_json(F.struct("from_addr", "date_utc_epoch", "body")), 256)
+    own_id = F.when(~tx.is_blank("message_id"), F.col("message_id"))
+    copies = records.select(
+        "uuid",
+        own_id.alias("own_id"),
+        F.when(own_id.isNull(), F.col("uuid")).alias("single"),
+        content.alias("content"),
+        field("mail_fields", "UserName").alias("user_name"),
+    ).distinct()
+    messages = copies.groupBy("own_id", "single").agg(
+        F.min("uuid").alias("uuid"),
+        F.count(F.lit(1)).alias("n_copies"),
+        F.array_sort(F.collect_set("user_name")).alias("mailboxes"),
+        (F.min("content") == F.max("content")).alias("copies_agree"),
+    )
+    texts = records.select("uuid", "message_id", "from_addr", "date_utc_epoch", "subject", "body")
+    kept = texts.join(messages.select("uuid"), "uuid", "left_semi").dropDuplicates(["uuid"])
+    return kept.join(messages, "uuid").select(
+        "uuid", "message_id", F.col("from_addr").alias("sender"), sent_at("date_utc_epoch").alias("sent_at"),
+        "subject", "body", "n_copies", "mailboxes", "copies_agree",
+    )

@@ -136,3 +136,37 @@ def topic_timeline(spans: DataFrame, first_day: DataFrame) -> DataFrame:
         F.size(day_list).cast("long").alias("n_first_day"),
         day_list.alias("first_day"),
     )
+
+
+def related_mail(hits: DataFrame, records: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
+    """(request_id, rank, seed_uuid, uuid, similarity): the k mails most like each request's earliest hit.
+
+    Similarity is the cosine of the TF-IDF vectors in ``index``. Of mail with equal bodies only
+    the smallest uuid is listed, and none with the body of the earliest hit itself. Only mail
+    that shares a term with a seed is compared with it.
+    """
+    mail = records.select("uuid", "date_utc_epoch", F.sha2("body", 256).alias("digest")).distinct()
+    earliest = F.min(F.struct("date_utc_epoch", "uuid", "digest")).alias("seed")
+    seeds = hits.join(mail, "uuid").groupBy("request_id").agg(earliest).select(
+        "request_id", F.col("seed.uuid").alias("seed_uuid"), F.col("seed.digest").alias("seed_digest")
+    )
+    lengths = index.groupBy("uuid").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
+    seed_terms = index.select(F.col("uuid").alias("seed_uuid"), "term", F.col("tfidf").alias("weight"))
+    seed_lengths = lengths.select(F.col("uuid").alias("seed_uuid"), F.col("length").alias("seed_length"))
+    products = (
+        seed_terms.join(seeds.select("seed_uuid").distinct(), "seed_uuid", "left_semi")
+        .join(index, "term")
+        .groupBy("seed_uuid", "uuid")
+        .agg(F.sum(F.col("weight") * F.col("tfidf")).alias("product"))
+    )
+    candidates = mail.groupBy("digest").agg(F.min("uuid").alias("uuid"))
+    similarity = F.try_divide("product", F.col("length") * F.col("seed_length")).alias("similarity")
+    compared = (
+        products.join(candidates, "uuid").join(lengths, "uuid").join(seed_lengths, "seed_uuid").join(seeds, "seed_uuid")
+        .where(F.col("digest") != F.col("seed_digest"))
+        .select("request_id", "seed_uuid", "uuid", similarity)
+        .where(F.round("similarity", 9) > 0)
+    )
+    order = Window.partitionBy("request_id").orderBy(F.round("similarity", 9).desc(), "uuid")
+    ranked = compared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("request_id", "rank", "seed_uuid", "uuid", "similarity")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courier.functions.time import sent_at
+from courier.sources.mail import one_per_uuid
 
 
 def sender_counts(records: DataFrame) -> DataFrame:
@@ -155,3 +156,27 @@ def mailbox_cogroup(owners: DataFrame, records: DataFrame) -> DataFrame:
             F.coalesce("filed", empty).alias("filed"),
         )
     )
+
+
+def address_of(text: Column) -> Column:
+    """The address in a sender text, in lower case: between its last '<' and the next '>', else all of it."""
+    tail = F.substring_index(text, "<", -1)
+    bracketed = F.contains(text, F.lit("<")) & F.contains(tail, F.lit(">"))
+    return F.lower(F.trim(F.when(bracketed, F.substring_index(tail, ">", 1)).otherwise(text), F.lit(" \t\r\n")))
+
+
+def sender_identities(records: DataFrame, lines: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per sender address over both exports: records, JSON lines, spellings and mailbox owner.
+
+    ``lines`` are parsed JSON lines with a ``sender``. Texts are counted before their address is
+    read, so a frequent sender is combined within each task.
+    """
+    archived = one_per_uuid(records, "from_addr").select(F.col("from_addr").alias("text"), F.lit(1).alias("r"), F.lit(0).alias("l"))
+    exported = lines.select(F.col("sender").alias("text"), F.lit(0).alias("r"), F.lit(1).alias("l"))
+    texts = archived.unionAll(exported).where("text is not null").groupBy("text").agg(F.sum("r").alias("r"), F.sum("l").alias("l"))
+    found = texts.withColumn("address", address_of(F.col("text"))).where("address != ''")
+    senders = found.groupBy("address").agg(
+        F.sum("r").alias("n_records"), F.sum("l").alias("n_lines"), F.array_sort(F.collect_list("text")).alias("spellings")
+    )
+    names = owners.groupBy(address_of(F.col("address")).alias("address")).agg(F.min("user_name").alias("user_name"))
+    return senders.join(names, "address", "left")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courier.functions import text as tx
+from courier.functions import time as tf
 
 SUMMARY_TERMS = 10
 MIN_TERM_LENGTH = 3
@@ -105,6 +106,24 @@ def summaries(scores: DataFrame, k: int = SUMMARY_TERMS) -> DataFrame:
     return top.groupBy("uuid").agg(ordered.alias("terms"))
 
 
+def monthly_topics(mail: DataFrame, k: int = SUMMARY_TERMS) -> DataFrame:
+    """(month, rank, term, n_mails, rise): the k terms that set each UTC month apart.
+
+    ``rise`` is the share of the month's mail with the term less its share of all mail; only
+    terms with a rise are listed. Mail is tokenised once: a term's document frequency is the
+    sum of its months.
+    """
+    month = F.trunc(tf.utc_date("date_utc_epoch"), "month").alias("month")
+    terms = mail.select(month, F.explode(F.array_distinct(tx.letter_tokens("body"))).alias("term"))
+    counts = terms.where(in_vocabulary(F.col("term"))).groupBy("month", "term").agg(F.count(F.lit(1)).alias("n_mails"))
+    spread = counts.withColumn("df", F.sum("n_mails").over(Window.partitionBy("term"))).where("df > 1")
+    months = mail.groupBy(month).agg(F.count(F.lit(1)).alias("n_month"))
+    rise = F.col("n_mails") / F.col("n_month") - F.col("df") / months.agg(F.sum("n_month")).scalar()
+    rising = spread.join(months, "month").withColumn("rise", rise).where(F.round("rise", 9) > 0)
+    order = Window.partitionBy("month").orderBy(F.round("rise", 9).desc(), "term")
+    return rising.select("month", F.row_number().over(order).alias("rank"), "term", "n_mails", "rise").where(F.col("rank") <= k)
+
+
 def _deletions(term: Column, k: int) -> Column:
     """The term and every string made by deleting up to ``k`` characters."""
     variants = F.array(term)

@@ -176,6 +176,11 @@ def mailbox_folder_report(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_table(mb.folder_report(per_user, pairs), f"{out}/report")
 
 
+def unique_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per message, however many mailboxes it was filed in."""
+    return write_table(mb.unique_messages(_records(spark, tables_dir)), out_dir or fresh_dir(spark, "unique_messages"))
+
+
 # ---- senders ---------------------------------------------------------------
 
 
@@ -187,6 +192,12 @@ def recipient_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sd.recipient_counts(_records(spark, tables_dir))
 
 
+def sender_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who sent how much, over the mail records and the JSON-lines export, whatever the spelling."""
+    lines = parse_mail_json(read_table(spark, tables_dir, "mail_json_lines")).where("valid")
+    return sd.sender_identities(_records(spark, tables_dir), lines, _owners(spark, tables_dir))
+
+
 def subject_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sd.subject_threads(_records(spark, tables_dir))
 

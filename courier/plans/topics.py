@@ -9,6 +9,7 @@ from courier.operators import search as se
 from courier.operators import tfidf as ti
 from courier.operators.words import bodies
 from courier.session import fresh_dir
+from courier.sources.mail import one_per_uuid
 from courier.sources.store import export_text, is_complete, summary_lines, write_table
 from courier.sources.tables import read_table
 
@@ -162,3 +163,17 @@ def topic_timeline_report(
     )
     first_day = se.topic_first_day(spans, records, summaries)
     return write_table(se.topic_timeline(spans, first_day), f"{out}/timeline")
+
+
+def monthly_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten terms that set each month's mail apart from the rest of the archive."""
+    return ti.monthly_topics(one_per_uuid(_records(spark, tables_dir), "date_utc_epoch", "body"))
+
+
+def related_mail(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each topic search, the ten mails most like its earliest hit; the TF-IDF index is stored once."""
+    records = _records(spark, tables_dir)
+    out = out_dir or fresh_dir(spark, "related_mail")
+    index = write_table(_index(spark, tables_dir).select("uuid", "term", "tfidf"), f"{out}/tfidf")
+    hits = se.search_summaries(ti.summaries(index), _requests(spark, tables_dir))
+    return write_table(se.related_mail(hits, records, index), f"{out}/related")

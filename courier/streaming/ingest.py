@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courier.functions import text as tx
 from courier.functions import time as tf
 from courier.sources.store import is_complete, list_dirs
 from courier.sources.tables import MAIL_RECORDS
@@ -26,14 +27,15 @@ from courier.sources.tables import MAIL_RECORDS
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def mail_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Mail records arriving as Parquet files under ``feed_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(MAIL_RECORDS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(feed_dir)
-    )
+def mail_stream(spark: SparkSession, feed_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Mail records arriving as Parquet files anywhere under ``feed_dir``, oldest file first.
+
+    Without ``files_per_batch``, a batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(MAIL_RECORDS).option("latestFirst", "false").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed_dir)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -63,6 +65,38 @@ def start_archive_ingest(stream: DataFrame, archive_dir: str, checkpoint_dir: st
     )
 
 
+def topic_alerts(mail: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, uuid, sender, sent_at, loaded_at): mail whose body holds every term of a request.
+
+    Terms match whole tokens exactly; a list that is empty or holds a NULL matches nothing.
+    """
+    distinct = F.array_distinct("terms")
+    wanted = requests.select("request_id", F.size(distinct).alias("need"), F.explode(distinct).alias("term"))
+    columns = ["uuid", F.col("from_addr").alias("sender"), tf.sent_at("date_utc_epoch").alias("sent_at"), "loaded_at"]
+    terms = mail.select(*columns, F.explode(F.array_distinct(tx.letter_tokens("body"))).alias("term"))
+    found = wanted.join(terms, "term").groupBy("request_id", "need", "uuid", "sender", "sent_at", "loaded_at").count()
+    return found.where(F.col("count") == F.col("need")).drop("count", "need")
+
+
+def start_topic_watch(stream: DataFrame, requests: DataFrame, alerts_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Append the alerts of each batch to a table, each (request, uuid) once.
+
+    A batch has its own folder, so one that is repeated after a failure replaces its alerts.
+    """
+    _use_rocksdb(stream.sparkSession)
+
+    def sink(mail: DataFrame, batch_id: int) -> None:
+        topic_alerts(mail, requests).write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+
+    return (
+        first_arrivals(stream)
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def hour_of_week_updates(stream: DataFrame) -> DataFrame:
     """Running distinct-uuid counts per UTC weekday and hour."""
     mail = first_arrivals(stream)

@@ -404,3 +404,44 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     for _ in range(2):
         merged = merge_by_key(spark, str(tmp_path), batch, "uuid")
         assert sorted(map(tuple, merged.collect())) == [("a", "new"), ("b", "stays"), ("c", "added")]
+
+
+def test_sender_spellings_share_one_address(spark):
+    # Sender texts made up for the test.
+    texts = ["ann@example.com", " ANN@example.com\t", '"B, Ann" <Ann@Example.com>', "a <b> <ann@example.com", "<>", "  ", None]
+    records = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)] + [("0", texts[0])], "uuid string, from_addr string")
+    lines = spark.createDataFrame([("Ann <ann@example.com>",), ("Ann <ann@example.com>",), ("x@example.com",), (None,)], "sender string")
+    owners = spark.createDataFrame([("b-a", "Ann@example.com"), ("a-a", "ann@example.com")], "user_name string, address string")
+    got = {r.address: (r.n_records, r.n_lines, r.spellings, r.user_name) for r in sd.sender_identities(records, lines, owners).collect()}
+    assert got == {
+        "ann@example.com": (3, 2, [texts[1], texts[2], "Ann <ann@example.com>", texts[0]], "a-a"),
+        "a <b> <ann@example.com": (1, 0, [texts[3]], None),
+        "x@example.com": (0, 1, ["x@example.com"], None),
+    }
+
+
+def test_copies_of_a_message_become_one_row(spark):
+    row = lambda uuid, message_id, body, user: (uuid, message_id, "a@example.com", 1000, "s", body, {"UserName": user} if user else {})
+    rows = [row("2", "<m>", "hi", "b"), row("1", "<m>", "hi", "a"), row("3", "<m>", "hi", None), row("1", "<m>", "hi", "a")]
+    rows += [row("4", "<n>", None, "a"), row("5", "<n>", "", "a"), row("6", None, None, None), row("7", " ", "x", "c"), row("8", " ", "x", "c")]
+    records = spark.createDataFrame(rows, "uuid string, message_id string, from_addr string, date_utc_epoch long, subject string, body string, mail_fields map<string,string>")
+    got = sorted((r.uuid, r.body, r.n_copies, r.mailboxes, r.copies_agree) for r in mb.unique_messages(records).collect())
+    assert got == [("1", "hi", 3, ["a", "b"], True), ("4", None, 2, ["a"], False), ("6", None, 1, [], True), ("7", "x", 1, ["c"], True), ("8", "x", 1, ["c"], True)]
+
+
+def test_terms_that_set_a_month_apart(spark):
+    rows = [("1", MS("2001-01-05"), "storm storm gas"), ("2", MS("2001-01-31"), "storm"), ("3", MS("2001-02-01"), "gas lunch"), ("4", MS("2001-02-02"), None)]
+    topics = ti.monthly_topics(spark.createDataFrame(rows, "uuid string, date_utc_epoch long, body string"))
+    # "gas" is in half of the mail of both months, and "lunch" in one mail only.
+    assert [tuple(r) for r in topics.collect()] == [(dt.date(2001, 1, 1), 1, "storm", 2, 0.5)]
+
+
+def test_mail_related_to_the_earliest_hit(spark):
+    records = spark.createDataFrame([("a", 1, "x y"), ("b", 2, "x"), ("c", 2, "x"), ("d", 3, "x y"), ("e", 4, "z"), ("f", 0, "y")], "uuid string, date_utc_epoch long, body string")
+    index = spark.createDataFrame(
+        [("a", "x", 3.0), ("a", "y", 4.0), ("d", "x", 3.0), ("d", "y", 4.0), ("b", "x", 2.0), ("c", "x", 2.0), ("e", "z", 1.0), ("f", "y", 1.0)],
+        "uuid string, term string, tfidf double",
+    )
+    hits = spark.createDataFrame([(1, "d"), (1, "a"), (2, "e")], "request_id long, uuid string")
+    got = sorted((r.request_id, r["rank"], r.seed_uuid, r.uuid, round(r.similarity, 9)) for r in se.related_mail(hits, records, index).collect())
+    assert got == [(1, 1, "a", "f", 0.8), (1, 2, "a", "b", 0.6)]
