@@ -73,3 +73,17 @@ def test_upsert_sink_is_idempotent(spark):
     got = {r.k: r.n for r in ingest.read_versioned(spark, table).collect()}
     assert got == {"a": 5, None: 2, "b": 1}
     assert ingest.read_versioned(spark, table).where(F.col("k").isNull()).count() == 1
+
+
+def test_topic_alerts_are_raised_once_across_restarts(spark):
+    base = fresh_dir(spark, "watch_test")
+    t0 = dt.datetime(2001, 1, 1)
+    requests = spark.createDataFrame(
+        [(1, ["body"]), (2, ["body", "body"]), (3, ["Body"]), (4, []), (5, ["body", None]), (6, ["body", "other"])],
+        "request_id long, terms array<string>",
+    )
+    for name, uuids in (("arrivals-000", ["a", "a"]), ("arrivals-001", ["a", "b"])):
+        _write(spark, f"{base}/feed", name, _rows(uuids, None, 0, t0))
+        ingest.start_topic_watch(ingest.mail_stream(spark, f"{base}/feed"), requests, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    alerts = spark.read.parquet(f"{base}/alerts").select("request_id", "uuid").collect()
+    assert sorted(map(tuple, alerts)) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
