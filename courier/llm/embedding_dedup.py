@@ -3,8 +3,8 @@
 Vectors of a label are dealt to overlapping shards around sampled centres. Each shard
 builds a graph in which a neighbour is pruned when a kept one is much nearer to it. A
 vector's neighbour lists from all of its shards are united, and every vector is then
-looked up in its home shard: a greedy walk from the medoid, followed by an expansion over
-everything in range. A shard too large for one task is split into blocks, and its vectors
+looked up in its home shard: a greedy walk through each connected part of the graph that can
+hold a link, followed by an expansion over everything in range. A shard too large for one task is split into blocks, and its vectors
 are looked up in each of them. Similarities are verified in double precision.
 """
 
@@ -30,6 +30,10 @@ LARGEST = 8192
 DEGREE, PRUNE, BEAM = 24, 1.2, 16
 # Similarity down to which the walk goes on from what it has found.
 RANGE = 0.9
+# A vector with more links than this is compared with its whole block, which is then faster than the walk.
+CROWD = 256
+# One node in so many is an entry; a walk starts from the nearest one.
+SPREAD = 16
 
 
 def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
@@ -54,6 +58,28 @@ def pruned_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def parts_of(vectors: np.ndarray, graph: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Connected parts of the graph: each node's part, and for each part its entries and its reach.
+
+    The first entry is the part's medoid, the others are spread over the part. The reach is
+    the largest angle between the medoid and a node.
+    """
+    part, entries, reach = np.full(len(vectors), -1), [], []
+    for first in range(len(vectors)):
+        if part[first] >= 0:
+            continue
+        part[first], nodes = len(entries), [first]
+        for node in nodes:
+            fresh = graph[node][part[graph[node]] < 0]
+            part[fresh] = len(entries)
+            nodes.extend(fresh.tolist())
+        own = vectors[nodes]
+        medoid = int(np.argmax(own @ own.mean(axis=0)))
+        entries.append(np.array([nodes[medoid], *nodes[::SPREAD]]))
+        reach.append(np.arccos(np.clip(own @ own[medoid], -1, 1).min()))
+    return part, entries, np.array(reach)
+
+
 def in_range(vectors: np.ndarray, graph: list[np.ndarray], start: int, target: np.ndarray) -> np.ndarray:
     """Nodes with a similarity of ``LEAST`` or more to ``target``, found over the graph from ``start``."""
     seen = np.zeros(len(vectors), bool)
@@ -78,6 +104,8 @@ def in_range(vectors: np.ndarray, graph: list[np.ndarray], start: int, target: n
             heapq.heappush(waiting, (-s, n))
             if s >= LEAST - 1e-9:
                 found.append(n)
+        if len(found) > CROWD:
+            return np.flatnonzero(vectors @ target >= LEAST - 1e-9)
     return np.array(found, dtype=int)
 
 
@@ -106,24 +134,30 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
         for other in near:
             graph[other].add(node)
     graph = [np.array(sorted(g), dtype=int) for g in graph]
-    medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    top, rows = {}, []
-
-    def root(node: int) -> int:
-        while (above := top.get(node, node)) != node:
-            top[node] = node = top.get(above, above)
-        return node
+    part, entries, reach = parts_of(vectors, graph)
+    medoids = vectors[[e[0] for e in entries]]
+    # Smallest known id that each vector is connected with, by its place among all ids here.
+    known = np.union1d(ids, asked["id"])
+    places, top, rows = np.searchsorted(known, ids), np.arange(len(known)), []
 
     for query, target in zip(asked["id"].tolist(), unit(asked["vector"]), strict=True):
-        found = in_range(vectors, graph, medoid, target)
+        # No node of a part is nearer than its medoid by more than the part's reach.
+        angles = np.arccos(np.clip(medoids @ target, -1, 1))
+        wanted, own = np.flatnonzero(angles <= reach + np.arccos(LEAST) + 1e-6).tolist(), place.get(query)
+        # A vector of this block is its own entry.
+        starts = [own if own is not None and part[own] == k else int(entries[k][np.argmax(vectors[entries[k]] @ target)]) for k in wanted]
+        found = np.concatenate([np.empty(0, int), *(in_range(vectors, graph, start, target) for start in starts)])
         found = found[((vectors[found] * target).sum(axis=1) >= LEAST) & (ids[found] != query)]
-        if len(found):
-            rows.append((query, query, copies[found].sum()))
-        for other in ids[found].tolist():
-            a, b = sorted((root(query), root(other)))
-            if a != b:
-                top[b] = a
-                rows.append((b, a, 0))
+        if not len(found):
+            continue
+        rows.append((query, query, copies[found].sum()))
+        nodes = np.append(places[found], np.searchsorted(known, query))
+        roots = top[nodes]
+        while (above := top[roots]).tolist() != roots.tolist():
+            roots = above
+        roots = np.unique(roots)
+        rows += [(other, known[roots[0]], 0) for other in known[roots[1:]].tolist()]
+        top[roots] = top[nodes] = roots[0]
     return pd.DataFrame(rows, columns=["id", "other", "n"]).astype("int64")
 
 

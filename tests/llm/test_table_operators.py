@@ -45,6 +45,13 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, largest):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
+def test_groups_of_near_copies_find_all_their_links(spark):
+    draw = np.random.default_rng(5)
+    rows = [(100 * g + k, (centre + draw.normal(size=16) * 0.01).tolist(), 0) for g, centre in enumerate(draw.normal(size=(10, 16))) for k in range(100)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (99, k // 100 * 100) for k in range(1000)}
+
+
 def test_components_and_split_groups(spark, monkeypatch):
     chain = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(chain).collect()}
