@@ -1,10 +1,11 @@
 """Near-duplicate vectors by a robust-pruned neighbour graph.
 
-Vectors of a label are dealt to overlapping shards around sampled centres. Each shard
-builds a graph in which a neighbour is pruned when a kept one is much nearer to it. A
-vector's neighbour lists from all of its shards are united, and every vector is then
-looked up in its home shard: a greedy walk through each connected part of the graph that can
-hold a link, followed by an expansion over everything in range. A shard too large for one task is split into blocks, and its vectors
+Vectors of a label are dealt to overlapping shards around sampled centres, which are spaced
+so that a dense group stays in one shard. Each shard builds a graph in which a neighbour is
+pruned when a kept one is much nearer to it. A vector's neighbour lists from all of its
+shards are united, and every vector is then looked up in its home shard: a greedy walk
+through each connected part of the graph that can hold a link, followed by an expansion over
+everything in range. A shard too large for one task is split into blocks, and its vectors
 are looked up in each of them. Similarities are verified in double precision.
 """
 
@@ -116,6 +117,15 @@ def unit(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spaced(centres: np.ndarray) -> np.ndarray:
+    """The centres that are not within twice the link angle of one before them."""
+    least, left, kept = 2 * LEAST**2 - 1, np.arange(len(centres)), []
+    while len(left):
+        kept.append(left[0])
+        left = left[1:][centres[left[1:]] @ centres[left[0]] < least]
+    return centres[kept]
+
+
 def build_shard(shard: pd.DataFrame) -> pd.DataFrame:
     ids = shard["id"].to_numpy()
     return pd.DataFrame({"id": ids, "near": [ids[n] for n in pruned_neighbours(unit(shard["vector"]))]})
@@ -181,7 +191,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     wanted = min(MAX_CENTRES, -(-n // SHARD))
     drawn = classes.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toPandas()
     width = drawn["vector"].map(len).max() if len(drawn) else 0
-    centres = unit([np.resize(v, width) for v in drawn["vector"]]) if len(drawn) else np.empty((0, 0))
+    # A dense group would draw many centres, and links between vectors dealt to different ones would be lost.
+    centres = spaced(unit([np.resize(v, width) for v in drawn["vector"]])) if len(drawn) else np.empty((0, 0))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

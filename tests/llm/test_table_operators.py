@@ -52,6 +52,16 @@ def test_groups_of_near_copies_find_all_their_links(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (99, k // 100 * 100) for k in range(1000)}
 
 
+def test_a_dense_group_of_many_centres_keeps_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHARD", 20)
+    monkeypatch.setattr(embedding_dedup, "LARGEST", 150)
+    draw = np.random.default_rng(6)
+    vectors = [*(draw.normal(size=16) + draw.normal(size=(400, 16)) * 0.01), *draw.normal(size=(400, 16))]
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (399, 0) if k < 400 else (0, k) for k in range(800)}
+
+
 def test_components_and_split_groups(spark, monkeypatch):
     chain = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(chain).collect()}
