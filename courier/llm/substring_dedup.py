@@ -1,10 +1,10 @@
-"""Passages that documents share, found by MinHash banding of paragraphs.
+"""Passages that documents share, also with small edits, found by content-defined seeds.
 
-Line breaks say little about where a copied passage begins, so paragraphs are cut by
-content: one of 22 words starts wherever a five-word shingle has the smallest hash among
-20 neighbours. A passage of 42 words or more therefore holds the same paragraph in every
-document. Paragraphs collide on their smallest shingle hashes, are compared by exact
-Jaccard similarity, and linked ones form a component that keeps one document's copy.
+A seed of 15 words starts wherever a five-word shingle has the smallest hash among ten
+neighbours, so every 24 unchanged words hold the same seed in every document. Passages of 49
+words or more whose shingles are 80 % similar have such a stretch, wherever they were edited.
+Each seed is extended word by word against the document that keeps it, and neighbouring
+stretches are joined across edits as long as the whole passage stays 80 % similar.
 """
 
 from __future__ import annotations
@@ -15,111 +15,156 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courier.llm.components import connected_components, linked_members
-from courier.llm.minhash_dedup import similar_sets
 from courier.llm.words import FACTOR, mix, shingles, slices, words_of
 from courier.session import fresh_dir
 from courier.sources.store import write_table
 
 SHINGLE = 5
-PARAGRAPH = 22
-NEIGHBOURS = 20
+SEED = 15
+NEIGHBOURS = 10
+# Words compared on either side of a seed: up to 9 to the next edit, the edit, and up to 23 without a seed.
+CONTEXT = 34
+# Words skipped in a text and in its keeper's at an edit: a changed, added or left out word, or two changed ones.
+EDITS = ((1, 1), (1, 0), (0, 1), (2, 2))
+# Fewest words of a passage.
+LEAST = 22
 PERCENT = 80
-PLACES = "doc_id long, base long, words binary, starts array<int>, band array<long>, content array<long>"
+PLACES = "doc_id long, base long, words binary, starts array<int>, content array<long>"
 
 
-def paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, band key and content key of each paragraph of a document."""
-    if len(words) < PARAGRAPH:
-        return (np.empty(0, np.int64),) * 3
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and content key of each seed of a document."""
+    if len(words) < LEAST:
+        return (np.empty(0, np.int64),) * 2
     runs = shingles(words, SHINGLE)
     near = np.lib.stride_tricks.sliding_window_view(runs, min(NEIGHBOURS, len(runs)))
     starts = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    starts = starts[starts <= len(words) - PARAGRAPH]
-    inner = runs[starts[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
-    # One band of two rows: the shingle that starts the paragraph, and the smallest one under another hash.
-    band = mix(inner[:, 0] * np.uint64(FACTOR) + mix(inner ^ np.uint64(FACTOR)).min(axis=1)) if len(starts) else starts
+    starts = starts[starts <= len(words) - SEED]
     content = np.zeros(len(starts), np.uint64)
-    for column in inner.T:
-        content = mix(content * np.uint64(FACTOR) + column)
-    return starts, band.astype(np.int64), content.astype(np.int64)
+    # Shingles side by side cover the seed.
+    for at in range(0, SEED, SHINGLE):
+        content = mix(content * np.uint64(FACTOR) + runs[starts + at])
+    return starts, content.astype(np.int64)
 
 
-def cut_paragraphs(docs: DataFrame) -> DataFrame:
-    """One row per document of (id, text): its paragraphs, and 16 bits of each word.
+def cut_seeds(docs: DataFrame) -> DataFrame:
+    """One row per document of (id, text): its seeds, and 16 bits of each word.
 
-    ``base`` numbers the words of all documents, so base + first word names a paragraph.
+    ``base`` numbers the words of all documents, so base + first word names a seed.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 40
-        types = (pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        types = (pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()))
         for batch in (part for whole in batches for part in slices(whole)):
             words, rows = words_of(batch.column(1)), []
             for a, b in zip(words.bounds, words.bounds[1:], strict=False):
                 own = words.hashes[a:b]
-                rows.append((base, own.astype(np.uint16).tobytes(), *paragraphs(own)))
+                rows.append((base, own.astype(np.uint16).tobytes(), *seeds(own)))
                 base += len(own) + 1
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "base", "words", "starts", "band", "content"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "base", "words", "starts", "content"])
 
     return docs.mapInArrow(cut, PLACES)
 
 
-def near_paragraphs(places: DataFrame, contents: DataFrame) -> DataFrame:
-    """(a, b): links between the first copies of different paragraphs with one band key and similar shingles."""
-    varied = contents.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    wanted = contents.join(varied, "band").select("band", "lead", F.col("lead_base").alias("base"))
-    at = (F.col("lead") - F.col("base")).cast("int") * 2 + 1
-
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, PARAGRAPH).astype(np.uint64)
-            sets = [np.unique(shingles(w, SHINGLE)).tobytes() for w in words]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], names=["band", "lead", "shingles"])
-
-    # Like all tables here, the paragraphs to compare grow with the documents and are not broadcast.
-    texts = wanted.hint("merge").join(places.select("base", "words"), "base").select("band", "lead", F.substring("words", at, F.lit(2 * PARAGRAPH)).alias("words"))
-    return linked_members(texts.mapInArrow(collect_sets, "band long, lead long, shingles binary"), "band", "lead", ["shingles"], similar_sets(PERCENT))
+def shared_runs(own: np.ndarray, kept: np.ndarray) -> list[tuple[int, int, int]]:
+    """(place in own, place in kept, length) of the equal runs from the start of both on, across small edits."""
+    runs, i, j = [], 0, 0
+    a, b = own.tobytes(), kept.tobytes()
+    while True:
+        n = min(len(own) - i, len(kept) - j)
+        differ = np.flatnonzero(own[i : i + n] != kept[j : j + n])
+        n = int(differ[0]) if len(differ) else n
+        runs.append((i, j, n))
+        i, j = i + n, j + n
+        for x, y in EDITS:
+            next_words = a[2 * (i + x) : 2 * (i + x + SHINGLE)]
+            if len(next_words) == 2 * SHINGLE and next_words == b[2 * (j + y) : 2 * (j + y + SHINGLE)]:
+                i, j = i + x, j + y
+                break
+        else:
+            return runs
+
+
+def joined_passages(words: np.ndarray, found: list[dict]) -> list[tuple[int, int, list[int]]]:
+    """(first word, number of words, keepers) of the passages around a document's shared seeds."""
+    stretches = []
+    for seed in found:
+        start, stop, keeper = seed["start"], seed["start"] + SEED, seed["keep_id"]
+        shift = seed["keep_at"] - start
+        before, after = (np.frombuffer(seed[side], np.uint16) for side in ("before", "after"))
+        stretches.append((start, stop, shift, keeper))
+        stretches += [(start - i - n, start - i, shift + i - j, keeper) for i, j, n in shared_runs(words[max(0, start - CONTEXT) : start][::-1], before[::-1]) if n]
+        stretches += [(stop + i, stop + i + n, shift + j - i, keeper) for i, j, n in shared_runs(words[stop : stop + CONTEXT], after) if n]
+    pieces: list[list] = []
+    for first, stop, shift, keeper in sorted(stretches):
+        if pieces and first <= pieces[-1][1]:
+            last = pieces[-1]
+            if stop > last[1]:
+                last[1], last[3] = stop, shift
+            last[4].add(keeper)
+        else:
+            # First and end word, distance to the keeper's copy at either end, keepers.
+            pieces.append([first, stop, shift, shift, {keeper}])
+    passages: list[list] = []
+    for piece in pieces:
+        # Shared shingles, and those that only one side has.
+        passages.append([piece[0], piece[1], piece[1] - piece[0] - SHINGLE + 1, 0, *piece[2:]])
+        while len(passages) > 1:
+            a, b = passages[-2:]
+            gap = b[0] - a[1]
+            # The keeper's gap is known where both ends lie in the same text, close to each other.
+            other = gap + b[4] - a[5]
+            other = other if 0 <= other <= len(words) else gap
+            both, single = a[2] + b[2], a[3] + b[3] + gap + other + 2 * (SHINGLE - 1)
+            if 100 * both < PERCENT * (both + single):
+                break
+            passages[-2:] = [[a[0], b[1], both, single, a[4], b[5], a[6] | b[6]]]
+    return [(p[0], p[1] - p[0], sorted(p[6])) for p in passages if p[1] - p[0] >= LEAST]
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, first_word, n_words, keep_ids): passages that a document with a smaller id also holds.
+    """(doc_id, first_word, n_words, keep_ids): passages that documents with smaller ids also hold.
 
     Words are runs without ASCII white space, counted from 0, with A-Z in lower case. ``keep_ids``
-    lists the documents that keep a copy. A passage is reported from its first to its last shared
-    paragraph. Repeats within one document, or in rows with the same id, are left alone, as are
-    texts of under 22 words, null texts and rows with a null id.
+    lists the documents that keep a copy. A passage has 22 words or more, and its five-word
+    shingles are 80 % similar to the kept ones. Repeats within one document, or in rows with the
+    same id, are left alone, as are texts of under 22 words, null texts and rows with a null id.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
     folder = fresh_dir(spark, "passages")
-    places = write_table(cut_paragraphs(source), f"{folder}/places")
-    each = places.select("doc_id", "base", F.explode(F.arrays_zip("starts", "band", "content")).alias("p"))
-    each = each.select("doc_id", "base", (F.col("base") + F.col("p.starts")).alias("at"), "p.band", "p.content")
-    # Bases grow with positions, so both minima belong to the same copy.
-    contents = each.groupBy("band", "content").agg(F.min("at").alias("lead"), F.min("base").alias("lead_base"), F.max("base").alias("last_base"))
-    contents = write_table(contents, f"{folder}/contents")
-    similar = connected_components(near_paragraphs(places, contents))
-    groups = contents.join(similar, F.col("lead") == F.col("node"), "left").where("node is not null or last_base > lead_base")
-    groups = groups.select("band", "content", F.coalesce("component", "lead").alias("component"))
-    shared = write_table(each.hint("merge").join(groups, ["band", "content"]).select("doc_id", (F.col("at") - F.col("base")).alias("start"), "component"), f"{folder}/shared")
-    # Stored, so that the join below can split a passage that very many documents hold.
-    keepers = write_table(shared.groupBy("component").agg(F.min("doc_id").alias("keep_id")), f"{folder}/keepers")
-    removed = shared.hint("merge").join(keepers, "component").where("doc_id > keep_id")
-
-    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    opens = F.coalesce(F.col("start") > F.max("start").over(earlier) + PARAGRAPH, F.lit(True)).cast("int")
-    spans = removed.withColumn("opens", opens).withColumn("span", F.sum("opens").over(upto))
-    return spans.groupBy("doc_id", "span").agg(
-        F.min("start").alias("first_word"),
-        (F.max("start") - F.min("start") + PARAGRAPH).alias("n_words"),
-        F.sort_array(F.collect_set("keep_id")).alias("keep_ids"),
-    ).drop("span")
+    places = write_table(cut_seeds(source), f"{folder}/places")
+    each = places.select("doc_id", "base", F.explode(F.arrays_zip("starts", "content")).alias("s")).select("doc_id", "base", "s.starts", "s.content")
+    first = F.min(F.struct("doc_id", "base", "starts")).alias("first")
+    kept = each.groupBy("content").agg(first, F.max("doc_id").alias("last")).where("last > first.doc_id")
+    kept = kept.select("content", F.col("first.doc_id").alias("keep_id"), F.col("first.base").alias("base"), F.col("first.starts").alias("at"))
+    # Like all tables here, the seeds grow with the documents and are not broadcast.
+    kept = kept.hint("merge").join(places.select("base", "words"), "base")
+    near = lambda start, stop: F.substring("words", 2 * start + 1, 2 * (stop - start))
+    begin = F.greatest(F.col("at") - CONTEXT, F.lit(0))
+    sides = [near(begin, F.col("at")).alias("before"), near(F.col("at") + SEED, F.col("at") + SEED + CONTEXT).alias("after")]
+    # Stored, so that the join below can split a seed that very many documents hold.
+    kept = write_table(kept.select("content", "keep_id", (F.col("base") + F.col("at")).alias("keep_at"), *sides), f"{folder}/kept")
+    removed = each.hint("merge").join(kept, "content").where("doc_id > keep_id")
+    found = removed.groupBy("base").agg(F.collect_list(F.struct(F.col("starts").alias("start"), "keep_id", "keep_at", "before", "after")).alias("found"))
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            rows = []
+            for doc, words, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows += [(doc, *p) for p in joined_passages(np.frombuffer(words, np.uint16), own)]
+            if rows:
+                types = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_word", "n_words", "keep_ids"])
+
+    texts = places.select("base", "doc_id", "words").hint("merge").join(found, "base").select("doc_id", "words", "found")
+    return texts.mapInArrow(join_up, "doc_id long, first_word int, n_words int, keep_ids array<long>")
 
 
 def without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:

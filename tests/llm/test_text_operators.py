@@ -163,6 +163,22 @@ def test_shared_passages_are_cut_from_all_but_one(spark, docs, empty):
     assert substring_dedup.cut_repeated_passages(empty).count() == 0
 
 
+def test_passages_with_single_edits_are_cut_whole(spark):
+    # Every passage of 60 words has one word changed, each at another place.
+    rows = []
+    for k in range(60):
+        passage = prose(2000 + k, 60).split(" ")
+        changed = [*passage[:k], "edited", *passage[k + 1 :]]
+        rows += [(k, f"{prose(3000 + k, 30)} {' '.join(passage)} {prose(4000 + k, 30)}"), (100 + k, f"{prose(5000 + k, 30)} {' '.join(changed)} {prose(6000 + k, 30)}")]
+    found = {r.doc_id: (r.first_word, r.n_words, r.keep_ids) for r in substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == set(range(100, 160))
+    for k in range(60):
+        first, n, keepers = found[100 + k]
+        # Fewer than five words beyond an edit are no shared shingle, and stay.
+        least = 60 if 5 <= k < 55 else max(k, 59 - k)
+        assert keepers == [k] and n >= least and 30 <= first and first + n <= 90
+
+
 def test_drawn_labels_are_bounded_and_repeatable(spark):
     rows = [(k, k % 2 if k % 5 else None, "x") for k in range(4000)] + [(None, 1, "x")]
     labels = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
