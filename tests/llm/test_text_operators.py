@@ -179,6 +179,12 @@ def test_passages_with_single_edits_are_cut_whole(spark):
         assert keepers == [k] and n >= least and 30 <= first and first + n <= 90
 
 
+def test_exact_passages_are_cut_to_their_ends(spark):
+    rows = [(100 * copy + k, f"{prose(7000 + 100 * copy + k, 30)} {prose(8000 + k, 51)} {prose(9000 + 100 * copy + k, 30)}") for k in range(40) for copy in range(2)]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.keep_ids) for r in found) == [(100 + k, 30, 51, [k]) for k in range(40)]
+
+
 def test_drawn_labels_are_bounded_and_repeatable(spark):
     rows = [(k, k % 2 if k % 5 else None, "x") for k in range(4000)] + [(None, 1, "x")]
     labels = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
