@@ -164,7 +164,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_word", "n_words", "keep_ids"])
 
     texts = places.select("base", "doc_id", "words").hint("merge").join(found, "base").select("doc_id", "words", "found")
-    return texts.mapInArrow(join_up, "doc_id long, first_word int, n_words int, keep_ids array<long>")
+    # Rows that repeat an id and a text have the same passages.
+    return texts.mapInArrow(join_up, "doc_id long, first_word int, n_words int, keep_ids array<long>").distinct()
 
 
 def without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -179,7 +180,7 @@ def without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
         for cut in sorted(cuts, key=lambda c: c["first_word"]):
             first = cut["first_word"]
             kept.append(data[at : words.ends[first - 1] if first else 0])
-            at = int(words.ends[first + cut["n_words"] - 1])
+            at = max(at, int(words.ends[first + cut["n_words"] - 1]))
         out.append(b"".join([*kept, data[at:]]).decode())
     return pd.Series(out, dtype=object)
 
