@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from courier.llm import (
     bpe,
     chat_perspectives,
+    collocations,
     embedding_dedup,
     exact_dedup,
+    language_id,
     minhash_dedup,
     packing,
     substring_dedup,
@@ -107,3 +109,16 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that a document shares with one of a smaller id."""
     return substring_dedup.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from labelled documents but for one in four, which are held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~held)))
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together far more often than by chance."""
+    return collocations.mine_phrases(table(spark, tables_dir, "documents"))
