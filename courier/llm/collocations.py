@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courier.llm.tokens import CACHED_CHUNKS
 from courier.llm.words import FACTOR, mix
 from courier.session import fresh_dir
 from courier.sources.store import write_table
@@ -32,7 +31,9 @@ RANKED = 1 << 16
 # Ids on either side of a tile, and pairs that make direct address worth while.
 TILE, DENSE = 1 << 10, 1 << 17
 # Words counted at a time.
-STRETCH = 1 << 21
+STRETCH = 1 << 20
+# Distinct words, of all languages together, that a task remembers.
+REMEMBERED = 400_000
 # Bits of the table that tells, by a hash, which phrases can be frequent.
 BITS = 1 << 26
 
@@ -51,6 +52,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: defaultdict[str, Counter] = defaultdict(Counter)
+        held = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, found in counts.items():
@@ -62,9 +64,12 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
+                held -= len(counts[lang])
                 counts[lang].update(words_of(text.as_py()))
-                if len(counts[lang]) > CACHED_CHUNKS:
+                held += len(counts[lang])
+                if held > REMEMBERED:
                     yield from counted()
+                    held = 0
         yield from counted()
 
     return docs.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -159,7 +164,7 @@ def count_neighbours(docs: DataFrame, n_words: int, frequent: Frequent) -> DataF
                 table = known.setdefault(lang, WordKeys(lang))
                 words = [*words_of(text.as_py()), BREAK]
                 waiting.append(np.fromiter(map(table.__getitem__, words), np.uint64, len(words)))
-                if len(table) > CACHED_CHUNKS:
+                if sum(map(len, known.values())) > REMEMBERED:
                     known.clear()
                 held += len(words)
                 if held >= STRETCH:
