@@ -8,9 +8,11 @@ a column, and Spark compiles it once per task while the name stays the same.
 from __future__ import annotations
 
 import sys
-import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,34 +41,28 @@ def mostly_letters_adaptive(mail: DataFrame, k: float = 1.0) -> DataFrame:
     return scored.where(F.col("ratio") > cut)
 
 
-def python_letter_ratio(text: str | None) -> float | None:
-    """Plain-Python letter ratio, for use as a user-supplied column function."""
-    if text is None:
-        return None
-    non_space = [c for c in text if c not in " \t\n\x0b\f\r"]
-    if not non_space:
-        return None
-    letters = sum(1 for c in non_space if unicodedata.category(c).startswith("L"))
-    return letters / len(non_space)
+def series_letter_ratio(texts: pd.Series) -> pd.Series:
+    """Letter ratio of a whole series of texts, for use as a user-supplied column function."""
+    values = pa.array(texts, pa.string())
+    left = lambda dropped: pc.utf8_length(pc.replace_substring_regex(values, dropped, "")).cast(pa.float64())
+    visible = left("[ \t\n\x0b\f\r]+")
+    return pc.if_else(pc.greater(visible, 0), pc.divide(left(r"\P{L}+"), visible), None).to_pandas()
 
 
-def with_text_function(df: DataFrame, fn, source: str, target: str, return_type=T.DoubleType()) -> DataFrame:
-    """Apply a user's ``str -> value`` function as a column, in Arrow batches.
+def with_text_function(df: DataFrame, fn: Callable[[pd.Series], pd.Series], source: str, target: str, return_type=T.DoubleType()) -> DataFrame:
+    """Apply a user's function as a column; it takes and returns whole series, an Arrow batch at a time.
 
-    The function runs inside a pandas UDF, so rows travel to Python in columnar
-    batches rather than one at a time. Prefer native expressions where they exist.
-    A function defined in this package is shipped to the Python workers by
-    value, so executors do not need the package installed.
+    Prefer native expressions where they exist. A function defined in this package is shipped
+    to the Python workers by value, so executors do not need the package installed.
     """
     module = sys.modules.get(getattr(fn, "__module__", "") or "")
     if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
         cloudpickle.register_pickle_by_value(module)
 
-    @F.pandas_udf(return_type)
     def apply(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else fn(t))
+        return fn(texts)
 
-    return df.withColumn(target, apply(F.col(source)))
+    return df.withColumn(target, F.pandas_udf(apply, return_type)(F.col(source)))
 
 
 def text_through_signature(mail: DataFrame, name: str | Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courier.functions import text as tx
-from courier.functions.time import sent_at
+from courier.functions.time import sent_at, utc_date
 from courier.sources.mail import field
 
 HISTOGRAM_BUCKETS = 100
@@ -223,3 +223,23 @@ def unique_messages(records: DataFrame) -> DataFrame:
         "uuid", "message_id", F.col("from_addr").alias("sender"), sent_at("date_utc_epoch").alias("sent_at"),
         "subject", "body", "n_copies", "mailboxes", "copies_agree",
     )
+
+
+def mail_volume(records: DataFrame) -> DataFrame:
+    """Records and distinct senders by mailbox user, folder and month, with every subtotal.
+
+    (user_name, folder_name, month, per_user, per_folder, per_month, n_mails, n_senders). A column is
+    told apart where its per_ flag is true, and null there means mail without the value. Records
+    are first counted by sender at every level, so that distinct senders need no further shuffle of
+    records, and a busy level is spread over its senders.
+    """
+    month = F.trunc(utc_date("date_utc_epoch"), "month")
+    mail = records.select(
+        "uuid", field("mail_fields", "UserName").alias("user_name"), field("mail_fields", "FolderName").alias("folder_name"), month.alias("month"), "from_addr"
+    ).dropDuplicates(["uuid"])
+    values = ("user_name", "folder_name", "month")
+    levels = [[v for k, v in enumerate(values) if level >> k & 1] for level in range(8)]
+    told = [(F.grouping(v) == 0).alias(f"per_{v.removesuffix('_name')}") for v in values]
+    by_sender = mail.groupingSets([[*level, "from_addr"] for level in levels], *values, "from_addr").agg(*told, F.count(F.lit(1)).alias("n"))
+    flags = ("per_user", "per_folder", "per_month")
+    return by_sender.groupBy(*values, *flags).agg(F.sum("n").alias("n_mails"), F.count("from_addr").alias("n_senders"))

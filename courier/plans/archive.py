@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courier.functions.time import sent_at
 from courier.operators import mailbox as mb
 from courier.operators import senders as sd
+from courier.operators import threads as th
 from courier.operators.sampling import sample_rows as _sample
 from courier.session import fresh_dir
 from courier.sources.mail import base_name, canonical_mail, one_per_uuid, parse_mail_json, read_export_lines
@@ -181,6 +182,24 @@ def unique_messages(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(mb.unique_messages(_records(spark, tables_dir)), out_dir or fresh_dir(spark, "unique_messages"))
 
 
+def mail_volume_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write mail volume by mailbox user, folder and month, with every subtotal."""
+    return write_table(mb.mail_volume(_records(spark, tables_dir)), out_dir or fresh_dir(spark, "mail_volume"))
+
+
+# ---- threads ---------------------------------------------------------------
+
+
+def reply_times(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write which message each reply answers, and how long that one waited."""
+    return write_table(th.reply_times(_records(spark, tables_dir)), out_dir or fresh_dir(spark, "reply_times"))
+
+
+def unquoted_mail(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each message without the lines that it repeats from earlier mail of its thread."""
+    return write_table(th.unquoted_mail(_records(spark, tables_dir)), out_dir or fresh_dir(spark, "unquoted_mail"))
+
+
 # ---- senders ---------------------------------------------------------------
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from courier.functions import text as tx
 from courier.functions.sql import register_letter_ratio
+from courier.operators import attribution as at
 from courier.operators import cleaning as cl
 from courier.operators import generate as gen
 from courier.operators import markov as mk
+from courier.operators.timeline import epoch_ms
 from courier.session import fresh_dir, materialize
 from courier.sources.mail import parse_mail_json
 from courier.sources.store import write_table
@@ -163,3 +165,18 @@ def author_model_build(
     ).select("uuid", F.posexplode(tx.sentences("text")).alias("pos", "sentence"))
     model = mk.markov_model(mk.trigrams(corpus, ()), ())
     return write_table(model, out)
+
+
+def author_attribution_test(spark: SparkSession, tables_dir: str, cutoff: str = "2001-07-01T00:00:00Z", out_dir: str | None = None) -> DataFrame:
+    """Guess the authors of mail sent from ``cutoff`` on by models of what owners wrote before.
+
+    Writes (author, guess, n): how many of an owner's later mails each guess was made for.
+    """
+    out = out_dir or fresh_dir(spark, "attribution")
+    records = _t(spark, tables_dir, "mail_records")
+    owners = _t(spark, tables_dir, "mailbox_owners").select("user_name", "address", "sign_off")
+    times = records.select("uuid", (F.col("date_utc_epoch") < epoch_ms(cutoff)).alias("early")).distinct()
+    grams = mk.trigrams(cl.signed_sentences(records, owners, ("user_name",)), ("user_name",)).join(times, "uuid")
+    grams = write_table(grams.select("user_name", "uuid", "w1", "w2", "w3", "early"), f"{out}/grams")
+    guesses = at.guess_authors(grams.where("not early"), grams.where("early"))
+    return write_table(guesses.groupBy("author", "guess").agg(F.count(F.lit(1)).alias("n")), f"{out}/guesses")

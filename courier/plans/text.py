@@ -140,7 +140,7 @@ def letter_ratio_column(spark: SparkSession, tables_dir: str, prefix_chars: int
     records = _records(spark, tables_dir)
     prefix = F.substring(most_frequent_sender(records), 1, prefix_chars)
     mail = one_per_uuid(records.where(F.col("from_addr").startswith(prefix)), "from_addr", "body")
-    scored = cl.with_text_function(mail, cl.python_letter_ratio, "body", "ratio")
+    scored = cl.with_text_function(mail, cl.series_letter_ratio, "body", "ratio")
     return scored.select("uuid", "from_addr", "ratio")
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courier.operators import bursts as bu
+from courier.operators import phrases as ph
 from courier.operators import search as se
 from courier.operators import tfidf as ti
+from courier.operators.threads import one_per_message
 from courier.operators.words import bodies
 from courier.session import fresh_dir
 from courier.sources.mail import one_per_uuid
 from courier.sources.store import export_text, is_complete, summary_lines, write_table
 from courier.sources.tables import read_table
-
+from courier.streaming.ingest import topic_alerts
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,3 +180,26 @@ def related_mail(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     index = write_table(_index(spark, tables_dir).select("uuid", "term", "tfidf"), f"{out}/tfidf")
     hits = se.search_summaries(ti.summaries(index), _requests(spark, tables_dir))
     return write_table(se.related_mail(hits, records, index), f"{out}/related")
+
+
+def topic_bursts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write, for each topic search, the periods in which its mail surged."""
+    out = out_dir or fresh_dir(spark, "topic_bursts")
+    messages = one_per_message(_records(spark, tables_dir), "from_addr", "date_utc_epoch", "loaded_at", "body")
+    hits = write_table(topic_alerts(messages, _requests(spark, tables_dir)).select("request_id", "uuid"), f"{out}/hits")
+    times = one_per_message(_records(spark, tables_dir), "date_utc_epoch")
+    return write_table(bu.topic_bursts(times, hits), f"{out}/bursts")
+
+
+def phrase_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index where every word of the archive stands, and find the mail that holds each requested sentence."""
+    out = out_dir or fresh_dir(spark, "phrase_search")
+    index = write_table(ph.position_index(bodies(_records(spark, tables_dir))), f"{out}/index")
+    return write_table(ph.find_sentences(index, read_table(spark, tables_dir, "scoring_requests")), f"{out}/found")
+
+
+def fixed_word_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the word pairs that stand together far more often than by chance."""
+    out = out_dir or fresh_dir(spark, "word_pairs")
+    pairs = write_table(ph.pair_counts(one_per_message(_records(spark, tables_dir), "body")), f"{out}/counts")
+    return write_table(ph.fixed_pairs(pairs), f"{out}/fixed")

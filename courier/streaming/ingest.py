@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courier.functions import text as tx
 from courier.functions import time as tf
+from courier.operators.senders import address_of
 from courier.sources.store import is_complete, list_dirs
 from courier.sources.tables import MAIL_RECORDS
 
@@ -65,6 +66,9 @@ def start_archive_ingest(stream: DataFrame, archive_dir: str, checkpoint_dir: st
     )
 
 
+ALERTS = "request_id long, uuid string, sender string, sent_at timestamp, loaded_at timestamp"
+
+
 def topic_alerts(mail: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, uuid, sender, sent_at, loaded_at): mail whose body holds every term of a request.
 
@@ -116,11 +120,11 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(d[2:]) for d in names if is_complete(spark, f"{table_dir}/{d}"))
 
 
-def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest completed version of a counts table, or None before the first batch."""
+def read_versioned(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The newest completed version of a table, or no rows of ``schema`` before the first batch."""
     versions = _versions(spark, table_dir)
     if not versions:
-        return None
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{table_dir}/v={versions[-1]:010d}")
 
 
@@ -144,6 +148,10 @@ def versioned_upsert(table_dir: str, keys: list[str]):
     return sink
 
 
+HOUR_OF_WEEK_COUNTS = "weekday string, hour int, n long"
+SENDER_COUNTS = "sender string, n long"
+
+
 def start_counts(updates: DataFrame, table_dir: str, checkpoint_dir: str, keys: list[str]) -> StreamingQuery:
     """Maintain a counts table from a streaming aggregate in update mode."""
     _use_rocksdb(updates.sparkSession)
@@ -154,3 +162,43 @@ def start_counts(updates: DataFrame, table_dir: str, checkpoint_dir: str, keys:
         .trigger(availableNow=True)
         .start()
     )
+
+
+# Mail of a sender that follows within this time belongs to the same session. Windows that touch are
+# joined, so one that starts a full gap later must find the last one closed.
+SESSION_GAP_MS = 3_600_000
+SESSIONS = "sender string, started_at timestamp, ended_at timestamp, n_messages long"
+
+
+def sender_sessions(mail: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """(sender, started_at, ended_at, n_messages): each sender's runs of mail without a pause of ``gap_ms``.
+
+    Works on a table and on a stream. Copies with one message id count once in a session. Without
+    a watermark no mail is too late: it extends a session, or joins two into one.
+    """
+    own_id = F.when(~tx.is_blank("message_id"), F.col("message_id"))
+    message = F.struct(own_id.alias("id"), F.when(own_id.isNull(), F.col("uuid")).alias("single"))
+    sent = mail.select(address_of(F.col("from_addr")).alias("sender"), tf.sent_at("date_utc_epoch").alias("at"), message.alias("message")).where("sender != ''")
+    window = F.session_window("at", f"{gap_ms - 1} milliseconds").alias("window")
+    found = sent.groupBy("sender", window).agg(F.size(F.collect_set("message")).cast("long").alias("n_messages"))
+    return found.select("sender", F.col("window.start").alias("started_at"), F.timestamp_millis(F.unix_millis("window.end") - (gap_ms - 1)).alias("ended_at"), "n_messages")
+
+
+def start_sessions(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Maintain the table of sender sessions; every batch stores it as a new version.
+
+    Joined sessions replace the ones that they are made of, so each version holds all sessions.
+    """
+    _use_rocksdb(stream.sparkSession)
+
+    def sink(sessions: DataFrame, batch_id: int) -> None:
+        sessions.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id + 1:010d}")
+
+    return (
+        sender_sessions(stream)
+        .writeStream.outputMode("complete")
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -54,9 +54,9 @@ def test_counts_and_archive_across_restart(spark):
     run()
     _write(spark, feed, "arrivals-001", second)
     run()
-    senders = {r.sender: r.n for r in ingest.read_versioned(spark, f"{base}/senders").collect()}
+    senders = {r.sender: r.n for r in ingest.read_versioned(spark, f"{base}/senders", ingest.SENDER_COUNTS).collect()}
     assert senders == {"x@example.com": 2, None: 1, "X@example.com": 1}
-    how = {(r.weekday, r.hour): r.n for r in ingest.read_versioned(spark, f"{base}/how").collect()}
+    how = {(r.weekday, r.hour): r.n for r in ingest.read_versioned(spark, f"{base}/how", ingest.HOUR_OF_WEEK_COUNTS).collect()}
     assert sum(how.values()) == 4 and how[("Monday", 9)] == 2
     archive = spark.read.schema(MAIL_RECORDS).parquet(f"{base}/archive")
     assert sorted(r.uuid for r in archive.select("uuid").collect()) == ["a", "b", "c", "d"]
@@ -70,9 +70,9 @@ def test_upsert_sink_is_idempotent(spark):
     sink(batch0, 0)
     sink(batch1, 1)
     sink(batch1, 1)
-    got = {r.k: r.n for r in ingest.read_versioned(spark, table).collect()}
+    got = {r.k: r.n for r in ingest.read_versioned(spark, table, "k string, n long").collect()}
     assert got == {"a": 5, None: 2, "b": 1}
-    assert ingest.read_versioned(spark, table).where(F.col("k").isNull()).count() == 1
+    assert ingest.read_versioned(spark, table, "k string, n long").where(F.col("k").isNull()).count() == 1
 
 
 def test_topic_alerts_are_raised_once_across_restarts(spark):
@@ -87,3 +87,24 @@ def test_topic_alerts_are_raised_once_across_restarts(spark):
         ingest.start_topic_watch(ingest.mail_stream(spark, f"{base}/feed"), requests, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
     alerts = spark.read.parquet(f"{base}/alerts").select("request_id", "uuid").collect()
     assert sorted(map(tuple, alerts)) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
+
+
+def test_late_mail_joins_sessions_across_restarts(spark):
+    base = fresh_dir(spark, "sessions_test")
+    minute, t0 = 60_000, dt.datetime(2001, 1, 1)
+    # Made-up arrivals: (uuid, message id, sender, minute sent); the last one of the first batch is exactly an hour late.
+    batches = [
+        [("a", "m1", "x@example.com", 0), ("b", "m1", " X@example.com", 0), ("c", "m2", "x@example.com", 118), ("d", " ", "x@example.com", 178), ("e", None, None, 5)],
+        [("f", "m3", "X <x@example.com>", 59), ("a", "m1", "x@example.com", 0), ("g", None, "y@example.com", 7)],
+    ]
+    seen = []
+    for k, batch in enumerate(batches):
+        rows = [(u, m, s, [], "s", at * minute, "body", {}, t0) for u, m, s, at in batch]
+        _write(spark, f"{base}/feed", f"arrivals-{k:03d}", rows)
+        ingest.start_sessions(ingest.mail_stream(spark, f"{base}/feed"), f"{base}/sessions", f"{base}/checkpoint").awaitTermination()
+        found = ingest.read_versioned(spark, f"{base}/sessions", ingest.SESSIONS).selectExpr("sender", "unix_millis(started_at) div 60000", "unix_millis(ended_at) div 60000", "n_messages")
+        seen.append(sorted(map(tuple, found.collect())))
+    x, y = "x@example.com", "y@example.com"
+    assert seen == [[(x, 0, 0, 1), (x, 118, 118, 1), (x, 178, 178, 1)], [(x, 0, 118, 3), (x, 178, 178, 1), (y, 7, 7, 1)]]
+    arrived = spark.read.schema(MAIL_RECORDS).parquet(f"{base}/feed/arrivals-000.parquet", f"{base}/feed/arrivals-001.parquet")
+    assert ingest.sender_sessions(arrived).count() == 3
