@@ -51,18 +51,18 @@ def signature(values: np.ndarray) -> tuple:
 
 
 def sign_documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, n_shingles, set_a, set_b, bands, sketch) for each row."""
+    """(id, text_key, n_shingles, set_a, set_b, bands, sketch) for each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
-        names = [id_col, "n_shingles", "set_a", "set_b", "bands", "sketch"]
+        names = [id_col, "text_key", "n_shingles", "set_a", "set_b", "bands", "sketch"]
         for batch in (part for whole in batches for part in slices(whole)):
-            words = words_of(batch.column(1))
+            words = words_of(batch.column(2))
             found = [signature(np.unique(shingles(words.hashes[a:b], size))) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
             columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=names)
 
-    return docs.select(id_col, text_col).mapInArrow(sign, f"`{id_col}` long, {SIGNATURE}")
+    return docs.select(id_col, F.xxhash64(text_col).alias("text_key"), text_col).mapInArrow(sign, f"`{id_col}` long, text_key long, {SIGNATURE}")
 
 
 def similar_sketches(least: float):
@@ -111,12 +111,13 @@ def similar_sets(percent: int):
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id, kept): documents linked by shingle sets that are ``percent`` % similar.
+    """(id, n_shingles, component_id, kept, text_key): documents linked by shingle sets that are ``percent`` % similar.
 
     Shingles are runs of ``size`` words, with A-Z in lower case; fewer words are one shingle. A text
     without words, or null, is linked with nothing. The component is the smallest id reachable over
     links, the row's own included, and a row is kept when that is its own id. Rows that repeat an
-    id get one result each; rows with a null id are linked to nothing and kept.
+    id get one result each, told apart by ``text_key``, Spark's xxhash64 of the text; rows with a
+    null id are linked to nothing and kept.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -140,13 +141,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_col: s
     firsts = sets.select("set_a", "set_b", "first").join(sure, F.col("first") == sure.node, "left")
     groups = firsts.select("set_a", "set_b", F.coalesce("component", "first").alias("component"))
     own = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))
-    return signed.select("id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left").select(
-        F.col("id").alias(id_col), "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("id")).alias("kept")
+    return signed.select("id", "text_key", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left").select(
+        F.col("id").alias(id_col), "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("id")).alias("kept"), "text_key"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose document is kept."""
     found = near_duplicates(docs, percent, size, id_col, text_col)
-    dropped = found.where("not kept").select(F.col(id_col).alias("_dropped_id")).distinct()
-    return docs.hint("merge").join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    dropped = found.where("not kept").select(F.col(id_col).alias("_dropped_id"), F.col("text_key").alias("_dropped_key")).distinct()
+    same = (F.col(id_col) == F.col("_dropped_id")) & (F.xxhash64(text_col) == F.col("_dropped_key"))
+    return docs.hint("merge").join(dropped, same, "left_anti")

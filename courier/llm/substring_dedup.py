@@ -32,7 +32,9 @@ EDITS = ((1, 1), (1, 0), (0, 1), (2, 2))
 # Fewest words of a passage.
 LEAST = 22
 PERCENT = 80
-PLACES = "doc_id long, base long, words binary, starts array<int>, content array<long>"
+PLACES = "doc_id long, text_key long, base long, words binary, starts array<int>, content array<long>"
+# Bits of the table that tells, by a hash, which seeds several documents hold.
+BITS = 1 << 26
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +53,7 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cut_seeds(docs: DataFrame) -> DataFrame:
-    """One row per document of (id, text): its seeds, and 16 bits of each word.
+    """One row per document of (id, text_key, text): its seeds, and 16 bits of each word.
 
     ``base`` numbers the words of all documents, so base + first word names a seed.
     """
@@ -60,13 +62,13 @@ def cut_seeds(docs: DataFrame) -> DataFrame:
         base = TaskContext.get().partitionId() << 40
         types = (pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()))
         for batch in (part for whole in batches for part in slices(whole)):
-            words, rows = words_of(batch.column(1)), []
+            words, rows = words_of(batch.column(2)), []
             for a, b in zip(words.bounds, words.bounds[1:], strict=False):
                 own = words.hashes[a:b]
                 rows.append((base, own.astype(np.uint16).tobytes(), *seeds(own)))
                 base += len(own) + 1
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "base", "words", "starts", "content"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "text_key", "base", "words", "starts", "content"])
 
     return docs.mapInArrow(cut, PLACES)
 
@@ -127,16 +129,25 @@ def joined_passages(words: np.ndarray, found: list[dict]) -> list[tuple[int, int
     return [(p[0], p[1] - p[0], sorted(p[6])) for p in passages if p[1] - p[0] >= LEAST]
 
 
+def only_shared(seeds: DataFrame, kept: DataFrame) -> DataFrame:
+    """``seeds`` without most of those whose content is not in ``kept``; the table of bits has a fixed size."""
+    place = F.col("content").bitwiseAND(F.lit(BITS - 1))
+    block = F.shiftright(place, 6).alias("block")
+    bits = kept.groupBy(block).agg(F.expr("bit_or(shiftleft(1L, cast(content & 63 AS int)))").alias("bits"))
+    held = seeds.withColumn("block", block).join(F.broadcast(bits), "block").where(F.expr("shiftright(bits, cast(content & 63 AS int)) & 1 = 1"))
+    return held.select(*seeds.columns)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, first_word, n_words, keep_ids): passages that documents with smaller ids also hold.
+    """(doc_id, text_key, first_word, n_words, keep_ids): passages that documents with smaller ids also hold.
 
     Words are runs without ASCII white space, counted from 0, with A-Z in lower case. ``keep_ids``
-    lists the documents that keep a copy. A passage has 22 words or more, and its five-word
+    lists the documents that keep a copy, and ``text_key`` is Spark's xxhash64 of the text. A passage has 22 words or more, and its five-word
     shingles are 80 % similar to the kept ones. Repeats within one document, or in rows with the
     same id, are left alone, as are texts of under 22 words, null texts and rows with a null id.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
     folder = fresh_dir(spark, "passages")
     places = write_table(cut_seeds(source), f"{folder}/places")
     each = places.select("doc_id", "base", F.explode(F.arrays_zip("starts", "content")).alias("s")).select("doc_id", "base", "s.starts", "s.content")
@@ -150,22 +161,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sides = [near(begin, F.col("at")).alias("before"), near(F.col("at") + SEED, F.col("at") + SEED + CONTEXT).alias("after")]
     # Stored, so that the join below can split a seed that very many documents hold.
     kept = write_table(kept.select("content", "keep_id", (F.col("base") + F.col("at")).alias("keep_at"), *sides), f"{folder}/kept")
-    removed = each.hint("merge").join(kept, "content").where("doc_id > keep_id")
+    removed = only_shared(each, kept).hint("merge").join(kept, "content").where("doc_id > keep_id")
     found = removed.groupBy("base").agg(F.collect_list(F.struct(F.col("starts").alias("start"), "keep_id", "keep_at", "before", "after")).alias("found"))
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
-            for doc, words, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                rows += [(doc, *p) for p in joined_passages(np.frombuffer(words, np.uint16), own)]
+            for doc, key, words, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows += [(doc, key, *p) for p in joined_passages(np.frombuffer(words, np.uint16), own)]
             if rows:
-                types = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_word", "n_words", "keep_ids"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "first_word", "n_words", "keep_ids"])
 
-    texts = places.select("base", "doc_id", "words").hint("merge").join(found, "base").select("doc_id", "words", "found")
+    texts = places.select("base", "doc_id", "text_key", "words").hint("merge").join(found, "base").select("doc_id", "text_key", "words", "found")
     # Rows that repeat an id and a text have the same passages.
-    return texts.mapInArrow(join_up, "doc_id long, first_word int, n_words int, keep_ids array<long>").distinct()
+    return texts.mapInArrow(join_up, "doc_id long, text_key long, first_word int, n_words int, keep_ids array<long>").distinct()
 
 
 def without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -187,8 +198,8 @@ def without_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated passage cut from all documents but one; rows and other columns stay."""
-    spans = repeated_passages(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_cut_id"))
+    spans = repeated_passages(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_cut_id"), F.col("text_key").alias("_cut_key"))
     spans = spans.agg(F.collect_list(F.struct("first_word", "n_words")).alias("_cut_spans"))
-    joined = docs.hint("merge").join(spans, docs[id_col] == F.col("_cut_id"), "left")
+    joined = docs.hint("merge").join(spans, (docs[id_col] == F.col("_cut_id")) & (F.xxhash64(docs[text_col]) == F.col("_cut_key")), "left")
     text = F.when(F.col("_cut_spans").isNull(), docs[text_col]).otherwise(F.pandas_udf(without_words, "string")(docs[text_col], F.col("_cut_spans")))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -221,3 +221,12 @@ def test_negated_and_reported_clauses_have_channels_of_their_own():
     assert seen("he said you are a fool") == {"reported"}
     assert seen("I will kill you") == {"threat"}
     assert seen("he said I will kill you") == set()
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    passage = prose(9, 60)
+    rows = [(1, f"{prose(10, 30)} {passage}"), (2, f"{prose(11, 10)} {passage}"), (2, "short"), (2, prose(12, 300)), (3, prose(13, 80)), (4, prose(13, 80)), (4, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = sorted(map(tuple, substring_dedup.cut_repeated_passages(docs.where("doc_id < 3")).collect()))
+    assert cut == sorted([rows[0], (2, prose(11, 10)), *rows[2:4]])
+    assert sorted(map(tuple, minhash_dedup.drop_near_duplicates(docs).collect())) == sorted([*rows[:5], rows[6]])
