@@ -38,6 +38,22 @@ class ChunkIds(dict):
         return ids
 
 
+class LastingIds(ChunkIds):
+    """A table that, once full, forgets only what was not used since it was last full."""
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = CACHED_CHUNKS):
+        super().__init__(encode, limit // 2)
+        self._before: dict[str, bytes] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= self._limit:
+            self._before = dict(self)
+            self.clear()
+        ids = self._before.get(chunk)
+        ids = self[chunk] = self._encode(chunk) if ids is None else ids
+        return ids
+
+
 def as_bytes(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
@@ -134,12 +150,12 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
     """text -> ids of the word vocabulary, in which white space has no ids."""
     tokenizer, specials = library_tokenizer(path), special_tokens(path)
     pieces, tokenize = word_pieces(path), tokenizer.model.tokenize
-    known = ChunkIds(lambda piece: as_bytes([t.id for t in tokenize(piece)]))
+    known = LastingIds(lambda piece: as_bytes([t.id for t in tokenize(piece)]))
 
     def encode_chunk(chunk: str) -> bytes:
         if any(s in chunk for s in specials):
             return as_bytes(tokenizer.encode(chunk, add_special_tokens=False).ids)
         return b"".join(map(known.__getitem__, pieces(chunk)))
 
-    chunks = ChunkIds(encode_chunk)
+    chunks = LastingIds(encode_chunk)
     return lambda text: b"".join(map(chunks.__getitem__, text.replace("\n", " ").split(" "))) if text else b""

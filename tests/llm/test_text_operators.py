@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from courier.llm import bpe, exact_dedup, minhash_dedup, packing, substring_dedup, token_files, toxicity
-from courier.llm.tokens import library_tokenizer, tokenizer_path
+from courier.llm.tokens import LastingIds, library_tokenizer, tokenizer_path
 from courier.session import fresh_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -230,3 +230,12 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     cut = sorted(map(tuple, substring_dedup.cut_repeated_passages(docs.where("doc_id < 3")).collect()))
     assert cut == sorted([rows[0], (2, prose(11, 10)), *rows[2:4]])
     assert sorted(map(tuple, minhash_dedup.drop_near_duplicates(docs).collect())) == sorted([*rows[:5], rows[6]])
+
+
+def test_a_full_table_keeps_what_is_in_use():
+    asked = []
+    table = LastingIds(lambda chunk: asked.append(chunk) or chunk.encode(), limit=8)
+    for k in range(40):
+        assert table["often"] == b"often" and table[str(k)] == str(k).encode()
+        assert len(table) + len(table._before) <= 8
+    assert asked.count("often") == 1 and len(asked) == 41
