@@ -150,9 +150,15 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
     """text -> ids of the word vocabulary, in which white space has no ids."""
     tokenizer, specials = library_tokenizer(path), special_tokens(path)
     pieces, tokenize = word_pieces(path), tokenizer.model.tokenize
+    marked = any(map(PLAIN.fullmatch, specials))
     known = LastingIds(lambda piece: as_bytes([t.id for t in tokenize(piece)]))
 
     def encode_chunk(chunk: str) -> bytes:
+        # Most chunks are a plain word and marks, which can't hold a special token.
+        if not marked and (plain := PLAIN.fullmatch(chunk)):
+            word, marks = plain.groups()
+            ids = known[byte_letters(word.lower())] if word else b""
+            return ids + known[marks] if marks else ids
         if any(s in chunk for s in specials):
             return as_bytes(tokenizer.encode(chunk, add_special_tokens=False).ids)
         return b"".join(map(known.__getitem__, pieces(chunk)))
