@@ -141,7 +141,10 @@ class WordKeys(dict):
 
 
 def count_neighbours(docs: DataFrame, n_words: int, frequent: Frequent) -> DataFrame:
-    """(left, right, n): phrases of ``n_words`` words by the keys of the two frequent ones that they are made of."""
+    """(left, right, n): phrases of ``n_words`` words by the two frequent ones that they are made of.
+
+    Those are named by rank, which takes little room in a shuffle, and the unranked ones by key.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, WordKeys] = {}
@@ -156,7 +159,9 @@ def count_neighbours(docs: DataFrame, n_words: int, frequent: Frequent) -> DataF
             ids, key_of = frequent.ids(keys)
             both = (ids[:-1] >= 0) & (ids[1:] >= 0)
             a, b, n = tile_counts(ids[:-1][both], ids[1:][both])
-            columns = [key_of[a].view(np.int64), key_of[b].view(np.int64), n]
+            names = key_of.view(np.int64).copy()
+            names[: len(frequent.ranked)] = np.arange(len(frequent.ranked))
+            columns = [names[a], names[b], n]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["left", "right", "n"])
 
         for batch in batches:
@@ -176,22 +181,27 @@ def count_neighbours(docs: DataFrame, n_words: int, frequent: Frequent) -> DataF
     return docs.mapInArrow(count, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
 
 
-def with_keys(pairs: DataFrame) -> DataFrame:
-    """Pairs of keys with the key of the phrase that they make."""
+def with_keys(pairs: DataFrame, frequent: Frequent) -> DataFrame:
+    """``pairs`` with keys in place of ranks, and the key of the phrase that each pair makes."""
+
+    def key_of(names: np.ndarray) -> np.ndarray:
+        rank = (names >= 0) & (names < len(frequent.ranked))
+        return np.where(rank, frequent.ranked[np.where(rank, names, 0)], names.view(np.uint64))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (c.to_numpy().view(np.uint64) for c in batch.columns[:2])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(left, right).view(np.int64))], names=["left", "right", "n", "key"])
+            left, right = (key_of(c.to_numpy()) for c in batch.columns[:2])
+            keys = [pa.array(k.view(np.int64)) for k in (left, right, joined(left, right))]
+            yield pa.RecordBatch.from_arrays([*keys, batch.column(2)], names=["left", "right", "key", "n"])
 
-    return pairs.mapInArrow(add, "left long, right long, n long, key long")
+    return pairs.mapInArrow(add, "left long, right long, key long, n long")
 
 
-def longer_phrases(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
+def longer_phrases(pairs: DataFrame, shorter: DataFrame, frequent: Frequent) -> DataFrame:
     """Frequent phrases in words, with the counts of what they begin and end with, from those that are a word shorter."""
     a = shorter.select(F.col("key").alias("left"), "lang", F.substring_index("phrase", " ", 1).alias("first"), "starts", F.col("n").alias("left_n"))
     b = shorter.select(F.col("key").alias("right"), F.col("phrase").alias("rest"), "ends", F.col("n").alias("right_n"))
-    return with_keys(pairs).join(a, "left").join(b, "right").select(
+    return with_keys(pairs, frequent).join(a, "left").join(b, "right").select(
         "key", "lang", F.concat_ws(" ", "first", "rest").alias("phrase"), "n",
         F.concat("starts", F.array("n")).alias("starts"), F.concat("ends", F.array("n")).alias("ends"),
         "left", "right", "left_n", "right_n",
@@ -225,8 +235,9 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP, text_col:
     for n_words in range(2, MAX_WORDS + 1):
         if known.isEmpty():
             break
-        pairs = count_neighbours(source, n_words, frequent_keys(known)).where(F.col("n") >= least)
-        longer = write_table(longer_phrases(pairs, known), f"{folder}/{n_words}")
+        frequent = frequent_keys(known)
+        pairs = count_neighbours(source, n_words, frequent).where(F.col("n") >= least)
+        longer = write_table(longer_phrases(pairs, known, frequent), f"{folder}/{n_words}")
         if levels:
             # What occurs as often within a longer phrase occurs nowhere else.
             inside = longer.where("n = left_n").select(F.col("left").alias("key")).union(longer.where("n = right_n").select("right"))
