@@ -64,3 +64,24 @@ def test_max_tf_window_reuses_uuid_partitioning(spark, sf001):
     below = [line for line in lines[at + 1 : at + 6] if "Sort [" not in line and "Project [" not in line]
     assert "Exchange" not in below[0]
     assert "BroadcastHashJoin" in below[0]
+
+
+def test_walks_do_not_move_a_model_too_large_to_broadcast(spark, sf0001):
+    from courier.operators import generate as gen
+    from courier.session import fresh_dir
+
+    out = fresh_dir(spark, "bucketed-walk")
+    chunks = gen.chunk_ranges(language._counts(spark, sf0001))
+    model = language._counts(spark, sf0001)
+    tables = gen.bucketed(spark, chunks, f"{out}/chunks", gen.STATE), gen.bucketed(spark, gen.successor_ranges(model, chunks), f"{out}/successors", (*gen.STATE, "chunk"))
+    walkers = language._t(spark, sf0001, "generation_requests")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        lines = physical(gen.seeded_pick(walkers, tables, 0, how="inner")).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    scans = [k for k, line in enumerate(lines) if ".walk_" in line]
+    assert len(scans) == 2
+    # Sorted for the join right where it is read, without an exchange.
+    assert all("Filter" in lines[at - 1] and "Sort [" in lines[at - 2] for at in scans)

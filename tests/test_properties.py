@@ -90,12 +90,15 @@ def test_generation_resumes_from_stored_steps(spark, sf0001):
     reqs = read_table(spark, sf0001, "generation_requests")
     model = language._stored_model(spark, sf0001, out)
     best_table = mk.most_likely_next(model).select(*gen.STATE, "w3")
-    best = gen._stored(spark, best_table.unionByName(gen.parked_rows(spark, best_table)), f"{out}/best_next")
+    best = gen.bucketed(spark, best_table.unionByName(gen.parked_rows(spark, best_table)), f"{out}/best_next", gen.STATE)
     known = best.where(F.col("w1") != gen.PARKED)
     pick = lambda w, s: gen.greedy_pick(w, best, how="inner")
     partial = gen.walk(spark, reqs, pick, known, f"{out}/walk", steps_per_write=2, max_steps=4)
     assert partial.count() == reqs.count()
     assert partial.where(~F.col("done")).count() > 0
+    # A new session finds the stored files, but no catalog entries.
+    for table in spark.catalog.listTables(pattern="walk_*"):
+        spark.sql(f"DROP TABLE {table.name}")
     best = mk.most_likely_next(model)
     resumed = gen.greedy_sentences(spark, reqs, best, out)
     fresh = gen.greedy_sentences(spark, reqs, best, fresh_dir(spark, "fresh"))
