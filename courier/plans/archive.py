@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courier.functions.time import sent_at
+from courier.operators import correspondents as cp
 from courier.operators import mailbox as mb
 from courier.operators import senders as sd
 from courier.operators import threads as th
@@ -203,6 +204,12 @@ def unquoted_mail(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 # ---- senders ---------------------------------------------------------------
 
 
+def key_correspondents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write everyone who writes or receives mail, scored by how much mail from well-connected people reaches them."""
+    scores = cp.key_correspondents(cp.mail_links(_records(spark, tables_dir)))
+    return write_table(scores, out_dir or fresh_dir(spark, "key_correspondents"))
+
+
 def sender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sd.sender_counts(_records(spark, tables_dir))
 

@@ -64,6 +64,8 @@ EXPECTED = {
     archive.mailbox_cogroup: [("ann", ["a", "b", "d"], ["a", "c", "d"]), ("bob", ["c"], ["b"]), ("cy", [], ["f"]), ("dan", [], [])],
     archive.reply_times: [("c", "a", BOB, ANN, 3_600_000), ("d", "c", ANN, BOB, 7_200_000)],
     archive.unquoted_mail: [("a", BODY["a"], 0), ("c", "Looks good to me\nBob", 1), ("d", "Thanks Bob\n Ann", 1), ("e", None, 0), ("f", BODY["f"], 0)],
+    # Bob gets all of Ann's score, Ann all of Bob's and Cy's: ann = 0.05 + 0.85 * (bob + 0.05), bob = 0.05 + 0.85 * ann.
+    archive.key_correspondents: [(ANN, 0.486486, 2), (BOB, 0.463514, 2), (CY, 0.05, 0)],
     text.mostly_letters_fixed: [("a", 0.964286), ("b", 0.964286), ("c", 0.952381), ("d", 0.923077)],
     text.letter_ratio_column: [("a", ANN, 0.964286), ("b", ANN, 0.964286), ("d", ANN, 0.923077)],
     text.author_view_sql: [("a", BODY["a"], 0.964286), ("b", BODY["b"], 0.964286), ("d", BODY["d"], 0.923077)],
@@ -83,6 +85,16 @@ def test_rows_worked_out_by_hand(spark, small, job):
     assert got == sorted(EXPECTED[job], key=repr)
 
 
+def test_people_who_send_nothing_hand_their_score_on_to_everyone(spark):
+    from courier.operators.correspondents import key_correspondents
+
+    links = spark.createDataFrame([("a", "b", 3), ("a", "c", 1)], "sender string, recipient string, n long")
+    # With a share s for everyone: a = s, b = s + 0.85 * 0.75 * s, c = s + 0.85 * 0.25 * s.
+    got = {r.address: (round(r.score, 6), r.n_received) for r in key_correspondents(links).collect()}
+    assert got == {"a": (round(1 / 3.85, 6), 0), "b": (round(1.6375 / 3.85, 6), 3), "c": (round(1.2125 / 3.85, 6), 1)}
+    assert key_correspondents(links.limit(0)).count() == 0
+
+
 def test_time_bounds_are_strict(spark, small):
     found = timeline.between_times(spark, small, "2001-10-15T09:00:00Z", "2001-10-15T12:00:00Z")
     assert [r.uuid for r in found.collect()] == ["c"]
