@@ -3,10 +3,12 @@
 Vectors of a label are dealt to overlapping shards around sampled centres, which are spaced
 so that a dense group stays in one shard. Each shard builds a graph in which a neighbour is
 pruned when a kept one is much nearer to it. A vector's neighbour lists from all of its
-shards are united, and every vector is then looked up in its home shard: a greedy walk
+shards are united, and every vector is then looked up in all of them: a greedy walk
 through each connected part of the graph that can hold a link, followed by an expansion over
 everything in range. A shard too large for one task is split into blocks, and its vectors
-are looked up in each of them. Similarities are verified in double precision.
+are looked up in each of them. Similarities are verified in double precision. The links of a
+sample are compared with brute force, and where too many are missing, the search is repeated
+with more shards for each vector.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from courier.sources.store import write_table
 
 LEAST = 0.98
 # Vectors per shard that centres are sampled for, centres at most, and shards per vector.
-SHARD, MAX_CENTRES, OVERLAP = 1000, 2048, 3
+SHARD, MAX_CENTRES, OVERLAP = 1000, 2048, 4
+# Vectors whose links are audited, and the share of these links that has to be found.
+AUDITED, LEAST_RECALL = 1000, 0.98
 # Largest shard that one task takes whole; a larger one is dealt out again.
 LARGEST = 8192
 DEGREE, PRUNE, BEAM = 24, 1.2, 16
@@ -132,11 +136,15 @@ def build_shard(shard: pd.DataFrame) -> pd.DataFrame:
 
 
 def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """(id, other, n): copies that are linked to each vector asked for here, and links that connect them."""
+    """(id, other, n): copies that are linked to each vector asked for here, and links that connect them.
+
+    A pair that shares several shards is counted in the first of them.
+    """
     shard = shard.sort_values("id", ignore_index=True)
     asked, shard = shard[shard["asked"]], shard[shard["member"]].reset_index(drop=True)
     if asked.empty or shard.empty:
         return pd.DataFrame({"id": [], "other": [], "n": []}, dtype="int64")
+    here, shards = shard["shard"].iloc[0], np.stack(shard["shards"])
     ids, copies, vectors = shard["id"].to_numpy(), shard["copies"].to_numpy(), unit(shard["vector"])
     place = {i: k for k, i in enumerate(ids.tolist())}
     graph = [{place[n] for n in near if n in place} for near in shard["near"]]
@@ -150,7 +158,7 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
     known = np.union1d(ids, asked["id"])
     places, top, rows = np.searchsorted(known, ids), np.arange(len(known)), []
 
-    for query, target in zip(asked["id"].tolist(), unit(asked["vector"]), strict=True):
+    for query, target, dealt in zip(asked["id"].tolist(), unit(asked["vector"]), asked["shards"], strict=True):
         # No node of a part is nearer than its medoid by more than the part's reach.
         angles = np.arccos(np.clip(medoids @ target, -1, 1))
         wanted, own = np.flatnonzero(angles <= reach + np.arccos(LEAST) + 1e-6).tolist(), place.get(query)
@@ -160,7 +168,9 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
         found = found[((vectors[found] * target).sum(axis=1) >= LEAST) & (ids[found] != query)]
         if not len(found):
             continue
-        rows.append((query, query, copies[found].sum()))
+        # Both lists are in ascending order.
+        first = np.isin(shards[found], dealt).argmax(axis=1)
+        rows.append((query, query, copies[found][shards[found, first] == here].sum()))
         nodes = np.append(places[found], np.searchsorted(known, query))
         roots = top[nodes]
         while (above := top[roots]).tolist() != roots.tolist():
@@ -171,6 +181,57 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["id", "other", "n"]).astype("int64")
 
 
+def find_links(classes: DataFrame, centres: np.ndarray, overlap: int, folder: str) -> DataFrame:
+    """(id, other, n) as of ``search_shard``, with each vector in the shards of its ``overlap`` nearest centres."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # Vectors of another length than the centres' are repeated or cut for dealing only.
+            near = np.stack([np.resize(v, centres.shape[1]) for v in batch["vector"]]) @ centres.T
+            shards = np.sort(np.argsort(-near, axis=1, kind="stable")[:, :overlap], axis=1)
+            yield batch.assign(shards=list(shards), width=batch["vector"].map(len))
+
+    fields = "label int, vector array<double>, id long, copies long"
+    dealt = classes.select(F.col("label").cast("int"), "vector", "id", "copies").mapInPandas(deal, f"{fields}, shards array<int>, width int")
+    dealt = write_table(dealt.withColumn("shard", F.explode("shards")), f"{folder}/dealt")
+    # A shard above the limit is split into blocks by id.
+    sizes = dealt.groupBy("label", "shard", "width").agg(F.ceil(F.count(F.lit(1)) / LARGEST).cast("int").alias("blocks"))
+    keys = ["label", "shard", "width", "block"]
+    placed = dealt.join(sizes, keys[:3]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    lists = placed.groupBy(*keys).applyInPandas(build_shard, "id long, near array<long>")
+    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    # The vectors of each block are looked up in every block of their shard.
+    own = F.col("block")
+    role = lambda block, of, member, asked: F.struct(block.alias("block"), of.alias("of"), member.alias("member"), asked.alias("asked"))
+    blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    as_member = F.transform(blocks, lambda k: role(own, k, F.lit(True), k == own))
+    as_asked = F.transform(F.filter(blocks, lambda k: k != own), lambda k: role(k, own, F.lit(False), F.lit(True)))
+    roles = placed.join(united, "id").withColumn("role", F.explode(F.concat(as_member, as_asked)))
+    roles = roles.select(*keys[:3], "role.*", "id", "vector", "copies", "shards", "near")
+    return write_table(roles.groupBy(*keys, "of").applyInPandas(search_shard, "id long, other long, n long"), f"{folder}/found")
+
+
+def audit_recall(classes: DataFrame, found: DataFrame, most: int = AUDITED) -> DataFrame:
+    """(links, found, recall) of at most ``most`` vectors, drawn evenly and compared with all others of their label."""
+    sample = classes.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(most).select("id", F.col("label").cast("int"), "vector").toPandas()
+    kinds = [(key, own["id"].to_numpy(), unit(own["vector"])) for key, own in sample.groupby(["label", sample["vector"].map(len)])]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lengths = batch["vector"].map(len)
+            for (label, length), ids, vectors in kinds:
+                others = batch[(batch["label"] == label) & (lengths == length)]
+                if len(others):
+                    linked = (vectors @ unit(others["vector"]).T >= LEAST) & (ids[:, None] != others["id"].to_numpy())
+                    yield pd.DataFrame({"id": ids, "links": linked @ others["copies"].to_numpy()})
+
+    true = classes.select(F.col("label").cast("int"), "vector", "id", "copies").mapInPandas(count, "id long, links long")
+    true = true.groupBy("id").agg(F.sum("links").alias("links")).where("links > 0")
+    both = true.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
+    sums = both.agg(F.coalesce(F.sum("links"), F.lit(0)).alias("links"), F.coalesce(F.sum("n"), F.lit(0)).alias("found"))
+    return sums.withColumn("recall", F.when(F.col("links") > 0, F.col("found") / F.col("links")).otherwise(1.0))
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """(id, n_links, component_id, kept) for every vector.
 
@@ -178,6 +239,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     vector that is null, empty, zero or has null or non-finite components, links with nothing.
     The component is the smallest id reachable over links. Equal vectors are compared once
     and count as often as they occur. Rows that repeat an id count as vectors of their own.
+    The audited recall is stored beside the links, in the shared folder.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label"))
@@ -194,31 +256,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     # A dense group would draw many centres, and links between vectors dealt to different ones would be lost.
     centres = spaced(unit([np.resize(v, width) for v in drawn["vector"]])) if len(drawn) else np.empty((0, 0))
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            # Vectors of another length than the centres' are repeated or cut for dealing only.
-            near = np.stack([np.resize(v, width) for v in batch["vector"]]) @ centres.T
-            order = np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP]
-            for k in range(order.shape[1]):
-                yield batch.assign(shard=order[:, k], width=batch["vector"].map(len), home=k == 0)
-
-    fields = "label int, vector array<double>, id long, copies long"
-    dealt = classes.select(F.col("label").cast("int"), "vector", "id", "copies").mapInPandas(deal, f"{fields}, shard int, width int, home boolean")
-    dealt = write_table(dealt, f"{folder}/dealt")
-    # A shard above the limit is split into blocks by id.
-    sizes = dealt.groupBy("label", "shard", "width").agg(F.ceil(F.count(F.lit(1)) / LARGEST).cast("int").alias("blocks"))
-    keys = ["label", "shard", "width", "block"]
-    placed = dealt.join(sizes, keys[:3]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    lists = placed.groupBy(*keys).applyInPandas(build_shard, "id long, near array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    # The vectors of each block are looked up in every block of their home shard.
-    own, home = F.col("block"), F.col("home")
-    role = lambda block, of, member, asked: F.struct(block.alias("block"), of.alias("of"), member.alias("member"), asked.alias("asked"))
-    blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
-    as_member = F.transform(blocks, lambda k: role(own, k, F.lit(True), home & (k == own)))
-    as_asked = F.transform(F.filter(blocks, lambda k: home & (k != own)), lambda k: role(k, own, F.lit(False), F.lit(True)))
-    roles = placed.join(united, "id").withColumn("role", F.explode(F.concat(as_member, as_asked))).select(*keys[:3], "role.*", "id", "vector", "copies", "near")
-    found = write_table(roles.groupBy(*keys, "of").applyInPandas(search_shard, "id long, other long, n long"), f"{folder}/found")
+    overlap = OVERLAP
+    while True:
+        found = find_links(classes, centres, overlap, f"{folder}/{overlap}")
+        recall = write_table(audit_recall(classes, found), f"{folder}/{overlap}/recall").first().recall
+        if recall >= LEAST_RECALL or overlap >= len(centres):
+            break
+        overlap *= 2
 
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("others"))

@@ -62,6 +62,34 @@ def test_a_dense_group_of_many_centres_keeps_all_its_links(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (399, 0) if k < 400 else (0, k) for k in range(800)}
 
 
+def pairs_apart(draw, cosine, n, size=16):
+    """n pairs of unit vectors with the given cosine."""
+    one, other = draw.normal(size=(2, n, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return np.concatenate([one, cosine * one + (1 - cosine**2) ** 0.5 * other])
+
+
+def test_links_at_the_threshold_are_found_among_many_centres(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHARD", 10)
+    vectors = pairs_apart(np.random.default_rng(8), 0.981, 2500)
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    true = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+    assert all(got[k] <= true[k] for k in got) and true.sum() >= 5000
+    assert sum(got.values()) >= 0.98 * true.sum()
+
+
+def test_the_audit_counts_missing_links(spark):
+    # Two linked pairs; one vector has a copy, which its partner is linked with too. The other pair's ends are missing.
+    vectors = pairs_apart(np.random.default_rng(9), 0.99, 2)
+    classes = spark.createDataFrame([(0, v.tolist(), k, 1 + (k == 0)) for k, v in enumerate(vectors)], "label int, vector array<double>, id long, copies long")
+    found = spark.createDataFrame([(0, 0, 1), (2, 2, 2)], "id long, other long, n long")
+    assert tuple(embedding_dedup.audit_recall(classes, found).first()) == (5, 3, 0.6)
+    assert embedding_dedup.audit_recall(classes.limit(0), found).first().recall == 1.0
+
+
 def test_components_and_split_groups(spark, monkeypatch):
     chain = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(chain).collect()}
@@ -109,16 +137,26 @@ def test_every_participant_is_once_the_assistant(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes <|im_end|>"), (1, 2, "bob", "Yes <|im_end|>"), (1, 70, "cy", None), (1, None, None, "?"), (2, 0, "system", "alone")]
     turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, part string")
     got = {(r.part, r.assistant): r for r in rotate_perspectives(turns).collect()}
-    assert set(got) == {(p, a) for p in (-1, 0, 1) for a in ("ann", "bob", "cy", "unknown")}
+    assert set(got) == {(-1, "unknown"), (0, "ann"), (0, "bob"), (1, "cy")}
     first = got[0, "bob"]
     assert first.text == (
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n<|im_start|>assistant\nYes <im_end><|im_end|>\n"
     )
     assert [first.text[a:b] for a, b in first.trained] == ["Yes <im_end><|im_end|>\n"]
-    assert got[0, "cy"].trained == [] and [got[1, "cy"].text[a:b] for a, b in got[1, "cy"].trained] == ["<|im_end|>\n"]
+    assert [got[1, "cy"].text[a:b] for a, b in got[1, "cy"].trained] == ["<|im_end|>\n"]
     assert rotate_perspectives(turns.limit(0)).count() == 0
 
 
+def test_renderings_grow_with_the_turns(spark):
+    # Made-up talk: 1,000 numbered turns by 500 speakers, and 640 unnumbered ones that all say the same.
+    numbered = spark.range(1000).selectExpr("7L as conv_id", "id as turn", "concat('speaker ', id % 500) as role", "'Hello' as text")
+    same = spark.range(640).selectExpr("cast(null as long) as conv_id", "cast(null as long) as turn", "'ann' as role", "'Hm' as text")
+    got = rotate_perspectives(numbered.union(same)).collect()
+    assert sum(r.conv_id == 7 for r in got) == 1000 and all(r.trained for r in got)
+    loose = [r for r in got if r.conv_id is None]
+    assert sum(r.n_turns for r in loose) == 640 and len(loose) == 10 and max(r.n_turns for r in loose) < 128
+
+
 @pytest.mark.parametrize("column", ["conv_id", "role", "text"])
 def test_renderings_keep_rows_with_nulls(spark, column):
     turns = spark.createDataFrame([(5, 0, "ann", "Hi")], "conv_id long, turn long, role string, text string")
