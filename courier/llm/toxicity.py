@@ -1,10 +1,11 @@
 """Toxicity of whole texts by a weighted finite-state grammar over clauses.
 
-Small transducers for targets, negation and reported speech are composed into one. It
-reads the word classes of a clause and sends the weight of every insult or threat to the
-channel that its surroundings call for. A document's score is a logistic function of the
-weights that its clauses put on each channel. Words, stems, weights and the function are
-learned from labelled texts; texts of any language can be labelled.
+Five small transducers (insult, threat, target, negation, reported speech) are composed into
+one. It reads the word classes of a clause, and each word's weight is multiplied by the factors
+of the arcs it takes: an insult counts for more beside a target, for little where it is
+denied or only reported, and a threat needs a target. A document's score is a logistic function
+of what its clauses add up to. Words, stems, their weights and the function are learned from
+labelled texts; texts of any language can be labelled.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
+from statistics import median
 from typing import NamedTuple
 
 import numpy as np
@@ -41,49 +44,46 @@ INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, END = b"ihtnro."
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.,;:!?\n]")
 
-# State -> word class -> next state; other classes leave the state as it is.
-Transducer = dict[str, dict[int, str]]
-TARGETED: Transducer = {"": {TARGET: "targeted"}, "targeted": {}}
-NEGATED: Transducer = {"": {NEGATION: "negated"}, "negated": {NEGATION: ""}}
-REPORTED: Transducer = {"": {REPORT: "reported"}, "reported": {}}
-CHANNELS = ("plain", "targeted", "negated", "reported", "threat")
+# State -> word class -> next state and factor; other classes change nothing.
+Transducer = dict[str, dict[int, tuple[str, float]]]
+# Further insults of a clause repeat the first.
+INSULTING: Transducer = {"": {INSULT: ("insulting", 1.0)}, "insulting": {INSULT: ("insulting", 0.5)}}
+# An insult beside a threat is meant.
+THREATENING: Transducer = {"": {THREAT: ("threatening", 1.0)}, "threatening": {THREAT: ("threatening", 0.5), INSULT: ("threatening", 1.5)}}
+TARGETED: Transducer = {"": {TARGET: ("targeted", 1.0), THREAT: ("", 0.0)}, "targeted": {INSULT: ("targeted", 1.5)}}
+# A second negation lifts the first.
+NEGATED: Transducer = {"": {NEGATION: ("negated", 1.0)}, "negated": {NEGATION: ("", 1.0), INSULT: ("negated", 0.25), THREAT: ("negated", 0.0)}}
+REPORTED: Transducer = {"": {REPORT: ("reported", 1.0)}, "reported": {INSULT: ("reported", 0.25), THREAT: ("reported", 0.0)}}
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
-    """The transducer that runs both side by side; its states join theirs by a space."""
+    """The transducer that runs both side by side: its states join theirs by a space, its factors are their products."""
     symbols = {s for t in (first, second) for moves in t.values() for s in moves}
-    return {
-        f"{a} {b}".strip(): {s: f"{first[a].get(s, a)} {second[b].get(s, b)}".strip() for s in symbols}
-        for a in first
-        for b in second
-    }
+    out: Transducer = {}
+    for a, b in product(first, second):
+        moves = out[f"{a} {b}".strip()] = {}
+        for s in symbols:
+            (to_a, by_a), (to_b, by_b) = first[a].get(s, (a, 1.0)), second[b].get(s, (b, 1.0))
+            moves[s] = f"{to_a} {to_b}".strip(), by_a * by_b
+    return out
 
 
-GRAMMAR = reduce(compose, (TARGETED, NEGATED, REPORTED))
+GRAMMAR = reduce(compose, (INSULTING, THREATENING, TARGETED, NEGATED, REPORTED))
 
 
-def channel(state: str, symbol: int) -> str | None:
-    """Where the weight of an insult or threat goes in a state; reported speech outweighs negation, that a target."""
-    around = next((c for c in ("reported", "negated", "targeted") if c in state.split(" ")), "plain")
-    if symbol == THREAT:
-        # A threat needs a target, and no speaker who only reports or denies it.
-        return "threat" if around == "targeted" else None
-    return around
-
-
-def score_clause(symbols: bytes, weights: list[float]) -> Iterator[tuple[str, float]]:
-    """(channel, weight) of each insult and threat; ``weights`` has those of the insults in order."""
-    state, left = "", iter(weights)
+def score_clause(symbols: bytes, weights: Iterator[float]) -> tuple[float, float]:
+    """What the insults and the threats of a clause come to; ``weights`` has those of the insults in order."""
+    state, insults, threats = "", 0.0, 0.0
     # Targets may follow what they are called: a clause that names one is targeted from its start.
     if TARGET in symbols:
-        state = GRAMMAR[state][TARGET]
+        state, _ = GRAMMAR[state][TARGET]
     for symbol in symbols:
-        if symbol in (INSULT, THREAT):
-            weight = next(left) if symbol == INSULT else 1.0
-            if to := channel(state, symbol):
-                yield to, weight
-        else:
-            state = GRAMMAR[state].get(symbol, state)
+        state, factor = GRAMMAR[state].get(symbol, (state, 1.0))
+        if symbol == INSULT:
+            insults += factor * next(weights)
+        elif symbol == THREAT:
+            threats += factor
+    return insults, threats
 
 
 class Model(NamedTuple):
@@ -96,6 +96,7 @@ class ClauseReader(dict):
 
     def __init__(self, lexicon: dict[str, float]):
         self.lexicon, self.weights = lexicon, {}
+        self.usual = median(lexicon.values()) if lexicon else 0.0
         lists = ((TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTING, REPORT), (THREATS, THREAT))
         self.closed = {w: c for words, c in lists for w in words.split(" ")}
 
@@ -119,19 +120,24 @@ class ClauseReader(dict):
         symbols = self[chunk] = bytes(out)
         return symbols
 
-    def channels(self, text: str | None) -> list[float]:
-        """Logarithm of 1 + the weight on each channel, and of the number of words."""
+    def clause_sums(self, text: str | None) -> tuple[float, float, int]:
+        """What the insults and the threats of all clauses come to, and the number of words and clauses."""
         chunks = (text or "").replace("\n", " \n ").split(" ")
         each = list(map(self.__getitem__, chunks))
         symbols = b"".join(each)
-        totals = dict.fromkeys(CHANNELS, 0.0)
+        insults = threats = 0.0
         if INSULT in symbols or THREAT in symbols:
             weights = iter([w for c, s in zip(chunks, each, strict=True) if INSULT in s for w in self.weights[c]])
             for clause in symbols.split(b"."):
                 if INSULT in clause or THREAT in clause:
-                    for to, weight in score_clause(clause, [next(weights) for _ in range(clause.count(INSULT))]):
-                        totals[to] += weight
-        return [*map(math.log1p, totals.values()), math.log1p(len(symbols))]
+                    more = score_clause(clause, weights)
+                    insults, threats = insults + more[0], threats + more[1]
+        return insults, threats, len(symbols)
+
+    def features(self, text: str | None) -> list[float]:
+        """Logarithms of 1 + what all clauses come to and of 1 + the words; a threat weighs as much as a usual insult."""
+        insults, threats, words = self.clause_sums(text)
+        return [math.log1p(insults + threats * self.usual), math.log1p(words)]
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
@@ -162,8 +168,10 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     own = F.col("toxic") / (F.col("toxic") + F.col("other"))
     gain = F.col("toxic") * F.log(own / share) + F.when(F.col("other") > 0, F.col("other") * F.log((1 - own) / (1 - share))).otherwise(0.0)
     telling = sums.where((F.col("toxic") > 1) & (own >= LEAST_SHARE)).withColumn("gain", gain).where(F.col("gain") >= LEAST_GAIN)
-    best = telling.orderBy(F.desc("gain"), "entry").limit(MAX_LEXICON).collect()
-    return {r.entry: math.log((r.toxic + 0.5) / (sizes[True] + 1) * (sizes[False] + 1) / (r.other + 0.5)) for r in best}
+    best = {r.entry: r for r in telling.orderBy(F.desc("gain"), "entry").limit(MAX_LEXICON).collect()}
+    # A stem that only one word or longer stem bears out says no more than that one, and would catch innocent words.
+    needless = {entry[:k] for entry, r in best.items() for k in STEMS if k < len(entry) and entry[:k] in best and best[entry[:k]].toxic == r.toxic}
+    return {e: math.log((r.toxic + 0.5) / (sizes[True] + 1) * (sizes[False] + 1) / (r.other + 0.5)) for e, r in best.items() if e not in needless}
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
@@ -206,13 +214,13 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(lexicon)
         for batch in batches:
-            found = [reader.channels(t.as_py()) for t in batch.column(0)]
+            found = [reader.features(t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
 
     seen = rows.mapInArrow(read, "x array<double>, label int").toPandas()
     if not lexicon:
         share = seen["label"].mean() if len(seen) else 0.0
-        return Model({}, (*[0.0] * (len(CHANNELS) + 1), math.log((share + 1e-3) / (1 - share + 1e-3))))
+        return Model({}, (0.0, 0.0, math.log((share + 1e-3) / (1 - share + 1e-3))))
     return Model(lexicon, fit_logistic(np.stack(seen["x"]), seen["label"].to_numpy(float)))
 
 
@@ -222,7 +230,7 @@ def toxicity_score(model: Model):
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         reader = ClauseReader(model.lexicon)
         for texts in batches:
-            x = np.array([[*reader.channels(t), 1.0] for t in texts]).reshape(len(texts), -1)
+            x = np.array([[*reader.features(t), 1.0] for t in texts]).reshape(len(texts), -1)
             yield pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array(model.coefficients), -30, 30))) if len(texts) else [], dtype=float)
 
     return F.pandas_udf(score, "double")

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Labelled addresses that the trees are fitted on at most, drawn evenly from all of them.
 MAX_TRAINING = 50_000
+FOLDS = 5
 FEATURES = ("length", "host_length", "host_labels", "hyphens", "depth", "digit_ratio", "entropy", "parameters", "suffix_share", "suffix_count")
 
 
@@ -58,10 +59,16 @@ def with_features(urls: DataFrame) -> DataFrame:
     )
 
 
-def suffix_statistics(labelled: DataFrame) -> DataFrame:
-    """(suffix, suffix_share, suffix_count): share to be blocked of the labelled addresses under a suffix, drawn towards one half."""
-    counts = labelled.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked"))
-    return counts.select("suffix", ((F.col("blocked") + 1) / (F.col("n") + 2)).alias("suffix_share"), F.log1p("n").alias("suffix_count"))
+def suffix_statistics(labelled: DataFrame, *apart: str) -> DataFrame:
+    """(suffix, suffix_share, suffix_count): share to be blocked of the labelled addresses under a suffix, drawn towards one half.
+
+    With a column named in ``apart``, one row for each of its values, which leaves out the addresses that have it.
+    """
+    counts = labelled.groupBy("suffix", *apart).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked"))
+    if apart:
+        whole = Window.partitionBy("suffix")
+        counts = counts.select("suffix", *apart, *((F.sum(c).over(whole) - F.col(c)).alias(c) for c in ("n", "blocked")))
+    return counts.select("suffix", *apart, ((F.col("blocked") + 1) / (F.col("n") + 2)).alias("suffix_share"), F.log1p("n").alias("suffix_count"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -81,10 +88,12 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], id_
     block = F.lit(0.0)
     if 0 < blocked < n:
         drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(min(1.0, MAX_TRAINING / n) * 1_000_000)
-        statistics = suffix_statistics(with_features(known))
+        # Equal addresses are in one fold; what a training row sees of its suffix comes from the other folds.
+        folded = with_features(known).withColumn("fold", F.pmod(F.xxhash64("url", F.lit("fold")), F.lit(FOLDS)))
+        statistics = suffix_statistics(folded)
         unseen = {"suffix_share": 0.5, "suffix_count": 0.0}
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        training = vectors.transform(with_features(known.where(drawn)).join(statistics, "suffix", "left").fillna(unseen))
+        training = vectors.transform(folded.where(drawn).join(suffix_statistics(folded, "fold"), ["suffix", "fold"], "left").fillna(unseen))
         trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(training.select("features", "label"))
         found = trees.transform(vectors.transform(with_features(found).join(statistics, "suffix", "left").fillna(unseen)))
         block = F.col("prediction")

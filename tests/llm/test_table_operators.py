@@ -12,7 +12,7 @@ from courier.llm import embedding_dedup
 from courier.llm.chat_perspectives import rotate_perspectives
 from courier.llm.components import connected_components, linked_members
 from courier.llm.embedding_dedup import near_vectors
-from courier.llm.url_filter import judge_urls
+from courier.llm.url_filter import judge_urls, suffix_statistics
 
 
 @pytest.mark.parametrize("largest", [8192, 60])
@@ -161,3 +161,12 @@ def test_renderings_grow_with_the_turns(spark):
 def test_renderings_keep_rows_with_nulls(spark, column):
     turns = spark.createDataFrame([(5, 0, "ann", "Hi")], "conv_id long, turn long, role string, text string")
     assert rotate_perspectives(turns.withColumn(column, F.lit(None).cast(turns.schema[column].dataType))).count() == 1
+
+
+def test_suffix_shares_leave_out_the_rows_own_fold(spark):
+    rows = [("a.example", 0, 1.0), ("a.example", 0, 1.0), ("a.example", 1, 0.0), ("b.example", 1, 1.0)]
+    labelled = spark.createDataFrame(rows, "suffix string, fold int, label double")
+    whole = {r.suffix: r.suffix_share for r in suffix_statistics(labelled).collect()}
+    assert whole == {"a.example": 3 / 5, "b.example": 2 / 3}
+    apart = {(r.suffix, r.fold): r.suffix_share for r in suffix_statistics(labelled, "fold").collect()}
+    assert apart == {("a.example", 0): 1 / 3, ("a.example", 1): 3 / 4, ("b.example", 1): 1 / 2}

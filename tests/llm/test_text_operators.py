@@ -208,19 +208,25 @@ def test_toxicity_is_learned_and_spares_other_texts(spark, docs, empty):
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in got]) >= 0.95
     assert all(0 <= r.s <= 1 for r in docs.select(score("text").alias("s")).collect())
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
+    # "snaz" occurs in one labelled word only, so it is no stem.
+    assert {f"{w}$" for w in insults} <= model.lexicon.keys() and "snaz" not in model.lexicon
     untrained = toxicity.train(labelled.where("toxic is null"))
     assert toxicity.drop_toxic(empty, untrained).count() == 0
 
 
-def test_negated_and_reported_clauses_have_channels_of_their_own():
+def test_the_clause_around_an_insult_or_threat_decides_its_weight():
     reader = toxicity.ClauseReader({"fool$": 2.0})
-    seen = lambda text: {c for c, x in zip(toxicity.CHANNELS, reader.channels(text), strict=False) if x}
-    assert seen("what a fool") == {"plain"}
-    assert seen("you fool") == seen("fool, you fool") - {"plain"} == {"targeted"}
-    assert seen("you are not a fool") == {"negated"}
-    assert seen("he said you are a fool") == {"reported"}
-    assert seen("I will kill you") == {"threat"}
-    assert seen("he said I will kill you") == set()
+    seen = lambda text: reader.clause_sums(text)[:2]
+    assert seen("what a fool") == (2.0, 0.0)
+    assert seen("you fool") == (3.0, 0.0) and seen("a fool, you see") == (2.0, 0.0)
+    assert seen("fool that you are") == (3.0, 0.0)
+    assert seen("you are not a fool") == seen("he said you are a fool") == (0.75, 0.0)
+    assert seen("he said you are not a fool") == (0.1875, 0.0)
+    assert seen("you fool, you fool") == (6.0, 0.0) and seen("you fool you fool") == (4.5, 0.0)
+    assert seen("I will kill you") == (0.0, 1.0)
+    assert seen("I will kill you fool") == (4.5, 1.0)
+    assert seen("frost can kill") == seen("he said I will kill you") == seen("I will never kill you") == (0.0, 0.0)
+    assert seen(None) == seen("") == (0.0, 0.0)
 
 
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
