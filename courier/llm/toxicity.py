@@ -105,9 +105,6 @@ class ClauseReader(dict):
         return max((self.lexicon.get(k, 0.0) for k in known), default=0.0)
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-            self.weights.clear()
         out = bytearray()
         for word in WORD.findall(chunk.lower()):
             if weight := self.weight(word):
@@ -122,6 +119,10 @@ class ClauseReader(dict):
 
     def clause_sums(self, text: str | None) -> tuple[float, float, int]:
         """What the insults and the threats of all clauses come to, and the number of words and clauses."""
+        # A full table starts afresh between texts only: the weights of a text's insults are looked up after its last chunk.
+        if len(self) >= CACHED_CHUNKS:
+            self.clear()
+            self.weights.clear()
         chunks = (text or "").replace("\n", " \n ").split(" ")
         each = list(map(self.__getitem__, chunks))
         symbols = b"".join(each)

@@ -229,6 +229,14 @@ def test_the_clause_around_an_insult_or_threat_decides_its_weight():
     assert seen(None) == seen("") == (0.0, 0.0)
 
 
+def test_a_table_of_chunks_that_fills_up_within_a_text_keeps_its_insults(monkeypatch):
+    monkeypatch.setattr(toxicity, "CACHED_CHUNKS", 8)
+    reader = toxicity.ClauseReader({"fool$": 2.0})
+    text = "you fool, " + prose(5, 30)
+    assert [reader.clause_sums(text)[:2] for _ in range(3)] == [(3.0, 0.0)] * 3
+    assert reader.clause_sums("a fool")[:2] == (2.0, 0.0) and len(reader) == 2
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     passage = prose(9, 60)
     rows = [(1, f"{prose(10, 30)} {passage}"), (2, f"{prose(11, 10)} {passage}"), (2, "short"), (2, prose(12, 300)), (3, prose(13, 80)), (4, prose(13, 80)), (4, "other")]
