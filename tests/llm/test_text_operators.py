@@ -237,6 +237,14 @@ def test_a_table_of_chunks_that_fills_up_within_a_text_keeps_its_insults(monkeyp
     assert reader.clause_sums("a fool")[:2] == (2.0, 0.0) and len(reader) == 2
 
 
+def test_a_text_with_more_distinct_words_than_a_task_remembers_gets_its_score(spark):
+    model = toxicity.Model({"fool$": 2.0}, (1.0, 0.0, -1.0))
+    # Numbers stand for distinct words, made up for the test.
+    rest = " ".join(map(str, range(toxicity.CACHED_CHUNKS)))
+    docs = spark.createDataFrame([(f"you fool, {rest}",), ("you fool",)], "text string")
+    assert [r.s for r in docs.select(toxicity.toxicity_score(model)("text").alias("s")).collect()] == pytest.approx([0.595390] * 2, abs=1e-5)
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     passage = prose(9, 60)
     rows = [(1, f"{prose(10, 30)} {passage}"), (2, f"{prose(11, 10)} {passage}"), (2, "short"), (2, prose(12, 300)), (3, prose(13, 80)), (4, prose(13, 80)), (4, "other")]
