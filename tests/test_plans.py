@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from courier.operators import phrases
 from courier.plans import archive, language, text, timeline, topics
 
 LAZY = [
@@ -85,3 +86,13 @@ def test_walks_do_not_move_a_model_too_large_to_broadcast(spark, sf0001):
     assert len(scans) == 2
     # Sorted for the join right where it is read, without an exchange.
     assert all("Filter" in lines[at - 1] and "Sort [" in lines[at - 2] for at in scans)
+
+
+def test_positions_are_indexed_and_searched_without_shuffling_words(spark):
+    mail = spark.createDataFrame([("a", "to be or not to be")], "uuid string, body string")
+    index = phrases.position_index(mail)
+    assert "Exchange" not in physical(index) and "Aggregate" not in physical(index)
+    asked = spark.createDataFrame([(1, "to be"), (2, "be or not to be to"), (3, "To be!"), (4, "or not to be")], "request_id long, sentence string")
+    found = phrases.find_sentences(index, asked)
+    assert "SortMergeJoin" not in physical(found)
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 2, 1), (3, "a", 2, 1), (4, "a", 1, 3)]
