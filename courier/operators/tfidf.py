@@ -4,8 +4,7 @@ Plan shape: one shuffle on uuid to keep one body per record; token counts per
 (uuid, term) then reuse that uuid partitioning (a grouping on (uuid, term) is
 satisfied by hash partitioning on uuid), so ``max_tf`` is a window with no new
 exchange. Document frequency is a map-side-combined count by term. The
-vocabulary join is left to AQE: broadcast when its runtime size is small,
-sort-merge otherwise.
+vocabulary is broadcast, so that the counts stay with their records.
 
 Score: ``(0.5 + 0.5 * tf / max_tf) * ln(N / df)``, natural log, unsmoothed;
 N counts every record, blank bodies included.
@@ -68,8 +67,12 @@ def vocabulary(doc_freq: DataFrame, stop_words=tx.TFIDF_STOP_WORDS) -> DataFrame
 
 
 def term_frequency(counts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(uuid, term, tf, df, max_tf): vocabulary term counts with each record's largest count."""
-    joined = counts.join(vocab, "term")
+    """(uuid, term, tf, df, max_tf): vocabulary term counts with each record's largest count.
+
+    The vocabulary, which grows far slower than the mail, is broadcast whatever its size: a shuffle by term would
+    move all counts, and the one back to their records would move them again.
+    """
+    joined = counts.join(F.broadcast(vocab), "term")
     w = Window.partitionBy("uuid")
     return joined.select("uuid", "term", "tf", "df", F.max("tf").over(w).alias("max_tf"))
 

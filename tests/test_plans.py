@@ -96,3 +96,16 @@ def test_positions_are_indexed_and_searched_without_shuffling_words(spark):
     found = phrases.find_sentences(index, asked)
     assert "SortMergeJoin" not in physical(found)
     assert sorted(map(tuple, found.collect())) == [(1, "a", 2, 1), (3, "a", 2, 1), (4, "a", 1, 3)]
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Every table counts as too large to be broadcast unasked."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_term_counts_stay_with_their_mail_whatever_the_vocabulary(spark, sf0001, no_small_tables):
+    assert "SortMergeJoin" not in physical(topics.term_frequency(spark, sf0001))
