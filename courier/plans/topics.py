@@ -121,13 +121,17 @@ def text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return export_text(summary_lines(_summaries(spark, tables_dir)), out)
 
 
+def _stored_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hits of all topic searches, stored as they are read twice: to pick their records and to join them."""
+    return write_table(search_summaries(spark, tables_dir), fresh_dir(spark, "topic_hits"))
+
+
 def search_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.search_summaries(_summaries(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def hits_with_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hits = se.search_summaries(_summaries(spark, tables_dir), _requests(spark, tables_dir))
-    return se.hits_with_messages(hits, _records(spark, tables_dir))
+    return se.hits_with_messages(_stored_hits(spark, tables_dir), _records(spark, tables_dir))
 
 
 def topic_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:

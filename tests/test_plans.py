@@ -109,3 +109,7 @@ def no_small_tables(spark):
 
 def test_term_counts_stay_with_their_mail_whatever_the_vocabulary(spark, sf0001, no_small_tables):
     assert "SortMergeJoin" not in physical(topics.term_frequency(spark, sf0001))
+
+
+def test_records_are_attached_to_stored_hits(spark, sf0001):
+    assert "regexp_extract_all" not in physical(topics.hits_with_messages(spark, sf0001))
