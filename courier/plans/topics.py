@@ -135,8 +135,7 @@ def hits_with_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hits = se.search_summaries(_summaries(spark, tables_dir), _requests(spark, tables_dir))
-    spans = se.topic_time_span(hits, _records(spark, tables_dir))
+    spans = se.topic_time_span(_stored_hits(spark, tables_dir), _records(spark, tables_dir))
     return spans.select("request_id", "first_at", "last_at", "n_hits")
 
 

@@ -113,3 +113,7 @@ def test_term_counts_stay_with_their_mail_whatever_the_vocabulary(spark, sf0001,
 
 def test_records_are_attached_to_stored_hits(spark, sf0001):
     assert "regexp_extract_all" not in physical(topics.hits_with_messages(spark, sf0001))
+
+
+def test_time_spans_are_taken_from_stored_hits(spark, sf0001):
+    assert "regexp_extract_all" not in physical(topics.topic_time_span(spark, sf0001))
