@@ -143,7 +143,8 @@ def related_mail(hits: DataFrame, records: DataFrame, index: DataFrame, k: int =
 
     Similarity is the cosine of the TF-IDF vectors in ``index``. Of mail with equal bodies only
     the smallest uuid is listed, and none with the body of the earliest hit itself. Only mail
-    that shares a term with a seed is compared with it.
+    that shares a term with a seed is compared with it. The terms of the seeds, one mail for each
+    request, are broadcast; with an index in buckets of uuid, its rows are never shuffled.
     """
     mail = records.select("uuid", "date_utc_epoch", F.sha2("body", 256).alias("digest")).distinct()
     earliest = F.min(F.struct("date_utc_epoch", "uuid", "digest")).alias("seed")
@@ -152,17 +153,18 @@ def related_mail(hits: DataFrame, records: DataFrame, index: DataFrame, k: int =
     )
     lengths = index.groupBy("uuid").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
     seed_terms = index.select(F.col("uuid").alias("seed_uuid"), "term", F.col("tfidf").alias("weight"))
-    seed_lengths = lengths.select(F.col("uuid").alias("seed_uuid"), F.col("length").alias("seed_length"))
+    seed_lengths = lengths.select(F.col("uuid").alias("seed_uuid"), F.col("length").alias("seed_length")).join(
+        F.broadcast(seeds.select("seed_uuid").distinct()), "seed_uuid", "left_semi"
+    )
     products = (
-        seed_terms.join(seeds.select("seed_uuid").distinct(), "seed_uuid", "left_semi")
-        .join(index, "term")
+        index.join(F.broadcast(seed_terms.join(F.broadcast(seeds.select("seed_uuid").distinct()), "seed_uuid", "left_semi")), "term")
         .groupBy("seed_uuid", "uuid")
         .agg(F.sum(F.col("weight") * F.col("tfidf")).alias("product"))
     )
     candidates = mail.groupBy("digest").agg(F.min("uuid").alias("uuid"))
     similarity = F.try_divide("product", F.col("length") * F.col("seed_length")).alias("similarity")
     compared = (
-        products.join(candidates, "uuid").join(lengths, "uuid").join(seed_lengths, "seed_uuid").join(seeds, "seed_uuid")
+        products.join(lengths, "uuid").join(candidates, "uuid").join(F.broadcast(seed_lengths), "seed_uuid").join(F.broadcast(seeds), "seed_uuid")
         .where(F.col("digest") != F.col("seed_digest"))
         .select("request_id", "seed_uuid", "uuid", similarity)
         .where(F.round("similarity", 9) > 0)

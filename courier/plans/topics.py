@@ -181,8 +181,8 @@ def related_mail(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """For each topic search, the ten mails most like its earliest hit; the TF-IDF index is stored once."""
     records = _records(spark, tables_dir)
     out = out_dir or fresh_dir(spark, "related_mail")
-    index = write_table(_index(spark, tables_dir).select("uuid", "term", "tfidf"), f"{out}/tfidf")
-    hits = se.search_summaries(ti.summaries(index), _requests(spark, tables_dir))
+    index = bucketed(spark, _index(spark, tables_dir).select("uuid", "term", "tfidf"), f"{out}/tfidf", ("uuid",), dealt=True)
+    hits = write_table(se.search_summaries(ti.summaries(index), _requests(spark, tables_dir)), f"{out}/hits")
     return write_table(se.related_mail(hits, records, index), f"{out}/related")
 
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from courier.operators import phrases
+from courier.operators import phrases, search
 from courier.plans import archive, language, text, timeline, topics
 
 LAZY = [
@@ -117,3 +117,11 @@ def test_records_are_attached_to_stored_hits(spark, sf0001):
 
 def test_time_spans_are_taken_from_stored_hits(spark, sf0001):
     assert "regexp_extract_all" not in physical(topics.topic_time_span(spark, sf0001))
+
+
+def test_terms_of_seeds_are_looked_up_where_the_index_stands(spark, no_small_tables):
+    index = spark.createDataFrame([("a", "plan", 1.0), ("b", "plan", 2.0)], "uuid string, term string, tfidf double")
+    records = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "uuid string, date_utc_epoch long, body string")
+    related = search.related_mail(spark.createDataFrame([(1, "a")], "request_id long, uuid string"), records, index)
+    assert "SortMergeJoin [term" not in physical(related)
+    assert [tuple(r) for r in related.collect()] == [(1, 1, "a", "b", 1.0)]
