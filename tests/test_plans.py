@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from courier.operators import phrases, search
+from courier.operators import markov, phrases, search
 from courier.plans import archive, language, text, timeline, topics
 
 LAZY = [
@@ -125,3 +125,10 @@ def test_terms_of_seeds_are_looked_up_where_the_index_stands(spark, no_small_tab
     related = search.related_mail(spark.createDataFrame([(1, "a")], "request_id long, uuid string"), records, index)
     assert "SortMergeJoin [term" not in physical(related)
     assert [tuple(r) for r in related.collect()] == [(1, 1, "a", "b", 1.0)]
+
+
+def test_models_for_scoring_keep_all_successors_of_asked_states_only(spark):
+    grams = spark.createDataFrame([("", "", "a"), ("", "", "b"), ("", "a", "c"), ("", "b", "c")], "w1 string, w2 string, w3 string")
+    asked = spark.createDataFrame([(1, "a")], "request_id long, sentence string")
+    kept = markov.of_asked_states(grams, asked)
+    assert sorted(map(tuple, kept.collect())) == [("", "", "a"), ("", "", "b"), ("", "a", "c")]
