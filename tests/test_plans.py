@@ -132,3 +132,7 @@ def test_models_for_scoring_keep_all_successors_of_asked_states_only(spark):
     asked = spark.createDataFrame([(1, "a")], "request_id long, sentence string")
     kept = markov.of_asked_states(grams, asked)
     assert sorted(map(tuple, kept.collect())) == [("", "", "a"), ("", "", "b"), ("", "a", "c")]
+
+
+def test_authors_are_compared_on_asked_states_only(spark, sf0001):
+    assert "LeftSemi, BuildRight" in physical(language.most_likely_author(spark, sf0001))
