@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.operators.generate import bucketed
 from courier.operators.senders import address_of
 from courier.operators.threads import one_per_message
 from courier.session import fresh_dir
@@ -35,7 +36,9 @@ def key_correspondents(links: DataFrame) -> DataFrame:
     folder = fresh_dir(spark, "correspondents")
     links = write_table(links, f"{folder}/links")
     sent = links.groupBy("sender").agg(F.sum("n").alias("sent"))
-    shares = write_table(links.join(sent, "sender").select("sender", "recipient", (HANDED_ON * F.col("n") / F.col("sent")).alias("share")), f"{folder}/shares")
+    shares = links.join(sent, "sender").select("sender", "recipient", (HANDED_ON * F.col("n") / F.col("sent")).alias("share"))
+    # In buckets of senders, shares stay where they are in every step, and no scores pass through the driver.
+    shares = bucketed(spark, shares, f"{folder}/shares", ("sender",))
     ends = links.select(F.col("recipient").alias("address"), "n", F.lit(0).alias("sends")).union(links.select("sender", F.lit(0).cast("long"), F.lit(1)))
     people = write_table(ends.groupBy("address").agg(F.sum("n").alias("n_received"), F.max("sends").alias("sends")), f"{folder}/people")
 
@@ -47,12 +50,12 @@ def key_correspondents(links: DataFrame) -> DataFrame:
         scores = scores.select("address", (F.col("score") * (n / (total - HANDED_ON * handing))).alias("score"))
         after = scores
         for _ in range(STEPS):
-            handed = shares.join(after, shares.sender == after.address).select(F.col("recipient").alias("address"), (F.col("share") * F.col("score")).alias("score"))
+            handed = shares.join(after.hint("shuffle_hash"), shares.sender == after.address).select(F.col("recipient").alias("address"), (F.col("share") * F.col("score")).alias("score"))
             after = handed.union(alike).groupBy("address").agg(F.sum("score").alias("score"))
         k += 1
         after = write_table(after, f"{folder}/scores-{k}")
-        both = after.join(scores.select("address", F.col("score").alias("before")), "address").join(people, "address")
+        both = after.join(scores.select("address", F.col("score").alias("before")).hint("shuffle_hash"), "address").join(people.hint("shuffle_hash"), "address")
         moved = F.max(F.abs(1 - F.col("before") / F.col("score")))
         change, total, handing = both.agg(moved, F.sum("score"), F.sum(F.col("score") * F.col("sends"))).first()
         scores = after
-    return scores.join(people, "address").select("address", (F.col("score") / F.lit(total)).alias("score"), "n_received")
+    return scores.join(people.hint("shuffle_hash"), "address").select("address", (F.col("score") / F.lit(total)).alias("score"), "n_received")

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from courier.operators import markov, phrases, search
+from courier.operators import correspondents, markov, phrases, search
 from courier.plans import archive, language, text, timeline, topics
 
 LAZY = [
@@ -136,3 +136,8 @@ def test_models_for_scoring_keep_all_successors_of_asked_states_only(spark):
 
 def test_authors_are_compared_on_asked_states_only(spark, sf0001):
     assert "LeftSemi, BuildRight" in physical(language.most_likely_author(spark, sf0001))
+
+
+def test_scores_of_correspondents_do_not_pass_through_the_driver(spark):
+    links = spark.createDataFrame([("a", "b", 2), ("b", "a", 1)], "sender string, recipient string, n long")
+    assert "Broadcast" not in physical(correspondents.key_correspondents(links))
