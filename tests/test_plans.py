@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from courier.operators import correspondents, markov, phrases, search
+from courier.operators import attribution, correspondents, markov, phrases, search
 from courier.plans import archive, language, text, timeline, topics
 
 LAZY = [
@@ -141,3 +141,13 @@ def test_authors_are_compared_on_asked_states_only(spark, sf0001):
 def test_scores_of_correspondents_do_not_pass_through_the_driver(spark):
     links = spark.createDataFrame([("a", "b", 2), ("b", "a", 1)], "sender string, recipient string, n long")
     assert "Broadcast" not in physical(correspondents.key_correspondents(links))
+
+
+def test_scores_of_authors_are_summed_without_a_row_for_each_mail(spark, monkeypatch):
+    grams = spark.createDataFrame([(a, f"{a}{k}", "", "", w) for a in ("ann", "bob") for k in range(9) for w in (a, "the")], "user_name string, uuid string, w1 string, w2 string, w3 string")
+    # Many blocks of few mails each.
+    monkeypatch.setattr(attribution, "SCORES", 2)
+    found = attribution.guess_authors(grams, grams)
+    assert "Join [w1" not in physical(found) and "MapInArrow" in physical(found)
+    rows = found.collect()
+    assert len(rows) == 18 and all(r.guess == r.author == r.uuid[:3] for r in rows)
