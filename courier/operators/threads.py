@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courier.functions import text as tx
 from courier.functions import time as tf
 from courier.operators.senders import EDGE_SPACE, address_of, thread_key
+from courier.sources.mail import text_partitions
 
 # Words that a line needs before it can count as quoted; greetings and closings stay.
 QUOTED_WORDS = 4
@@ -22,11 +23,12 @@ def one_per_message(records: DataFrame, *columns: str) -> DataFrame:
     """(uuid, columns...) of each message: of the copies with one message id, the smallest uuid's.
 
     Mail with a blank message id, or none, is a message of its own. Only ids are grouped; the
-    other columns are shuffled once, for the records that stay.
+    other columns are shuffled once, into as many parts as text stages need.
     """
     own_id = F.when(~tx.is_blank("message_id"), F.col("message_id"))
     first = records.groupBy(own_id.alias("id"), F.when(own_id.isNull(), F.col("uuid")).alias("single")).agg(F.min("uuid").alias("uuid"))
-    return records.select("uuid", *columns).join(first.select("uuid"), "uuid", "left_semi").dropDuplicates(["uuid"])
+    narrow = records.select("uuid", *columns)
+    return narrow.repartition(text_partitions(narrow), "uuid").join(first.select("uuid"), "uuid", "left_semi").dropDuplicates(["uuid"])
 
 
 def reply_times(records: DataFrame) -> DataFrame:

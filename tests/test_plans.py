@@ -143,6 +143,13 @@ def test_scores_of_correspondents_do_not_pass_through_the_driver(spark):
     assert "Broadcast" not in physical(correspondents.key_correspondents(links))
 
 
+def test_pairs_are_not_counted_for_each_mail(spark):
+    mail = spark.createDataFrame([("1", "a b a b"), ("2", "a b")], "uuid string, body string")
+    pairs = phrases.pair_counts(mail)
+    assert "HashAggregate [uuid" not in physical(pairs) and "keys=[uuid" not in physical(pairs)
+    assert sorted(map(tuple, pairs.collect())) == [("a", "b", 3, 2), ("b", "a", 1, 1)]
+
+
 def test_scores_of_authors_are_summed_without_a_row_for_each_mail(spark, monkeypatch):
     grams = spark.createDataFrame([(a, f"{a}{k}", "", "", w) for a in ("ann", "bob") for k in range(9) for w in (a, "the")], "user_name string, uuid string, w1 string, w2 string, w3 string")
     # Many blocks of few mails each.
