@@ -143,6 +143,23 @@ def test_scores_of_correspondents_do_not_pass_through_the_driver(spark):
     assert "Broadcast" not in physical(correspondents.key_correspondents(links))
 
 
+def test_asked_transitions_stay_and_others_count_for_their_state_only(spark):
+    grams = spark.createDataFrame([("", "", "a"), ("", "", "b"), ("", "", "c")], "w1 string, w2 string, w3 string")
+    asked = spark.createDataFrame([(1, "a")], "request_id long, sentence string")
+    merged = [tuple(r) for r in markov.merge_unasked(grams, asked).collect()]
+    assert sorted(merged, key=str) == [("", "", "a"), ("", "", None), ("", "", None)]
+
+
+def test_only_authors_of_the_rarest_transition_are_compared(spark):
+    model = [(a, "", "", "x", 1, 1.0) for a in "abc"] + [("b", "", "x", "y", 1, 0.5), ("b", "x", "y", "", 1, 1.0), ("c", "", "x", "y", 1, 0.5)]
+    model += [(a, "y", "", "", 1, 1.0) for a in "abc"]
+    models = spark.createDataFrame(model, "author_addr string, w1 string, w2 string, w3 string, n long, p double")
+    asked = spark.createDataFrame([(1, "x y"), (2, "x z"), (3, " ")], "request_id long, sentence string")
+    found = markov.most_likely_author(asked, models)
+    assert "min_by" in physical(found)
+    assert [(r[0], r[1]) for r in found.orderBy("request_id").collect()] == [(1, "b"), (2, None)]
+
+
 def test_pairs_are_not_counted_for_each_mail(spark):
     mail = spark.createDataFrame([("1", "a b a b"), ("2", "a b")], "uuid string, body string")
     pairs = phrases.pair_counts(mail)
