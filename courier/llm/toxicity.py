@@ -231,8 +231,8 @@ def toxicity_score(model: Model):
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         reader = ClauseReader(model.lexicon)
         for texts in batches:
-            x = np.array([[*reader.features(t), 1.0] for t in texts]).reshape(len(texts), -1)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array(model.coefficients), -30, 30))) if len(texts) else [], dtype=float)
+            x = np.array([[*reader.features(t), 1.0] for t in texts]).reshape(len(texts), len(model.coefficients))
+            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array(model.coefficients), -30, 30))), dtype=float)
 
     return F.pandas_udf(score, "double")
 

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from courier.llm import bpe, exact_dedup, minhash_dedup, packing, substring_dedup, token_files, toxicity
@@ -245,6 +246,11 @@ def test_a_text_with_more_distinct_words_than_a_task_remembers_gets_its_score(sp
     assert [r.s for r in docs.select(toxicity.toxicity_score(model)("text").alias("s")).collect()] == pytest.approx([0.595390] * 2, abs=1e-5)
 
 
+def test_a_batch_without_texts_gets_no_scores(spark):
+    score = toxicity.toxicity_score(toxicity.Model({"fool$": 2.0}, (1.0, 0.1, -1.0))).func
+    assert [len(s) for s in score(iter([pd.Series([], dtype=str), pd.Series(["a fool", None])]))] == [0, 2]
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     passage = prose(9, 60)
     rows = [(1, f"{prose(10, 30)} {passage}"), (2, f"{prose(11, 10)} {passage}"), (2, "short"), (2, prose(12, 300)), (3, prose(13, 80)), (4, prose(13, 80)), (4, "other")]
