@@ -154,7 +154,9 @@ def word_encoder(path: str) -> Callable[[str | None], bytes]:
     known = LastingIds(lambda piece: as_bytes([t.id for t in tokenize(piece)]))
 
     def encode_chunk(chunk: str) -> bytes:
-        # Most chunks are a plain word and marks, which can't hold a special token.
+        # Most chunks are a plain word and marks, which can't hold a special token. Those of ASCII letters need no match.
+        if not marked and chunk.isascii() and chunk.isalpha():
+            return known[chunk.lower()]
         if not marked and (plain := PLAIN.fullmatch(chunk)):
             word, marks = plain.groups()
             ids = known[byte_letters(word.lower())] if word else b""
