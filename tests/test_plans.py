@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from courier.operators import attribution, correspondents, markov, phrases, search
 from courier.plans import archive, language, text, timeline, topics
@@ -88,6 +89,24 @@ def test_walks_do_not_move_a_model_too_large_to_broadcast(spark, sf0001):
     assert all("Filter" in lines[at - 1] and "Sort [" in lines[at - 2] for at in scans)
 
 
+def test_walks_neither_move_nor_sort_the_stored_steps(spark):
+    from courier.operators import generate as gen
+    from courier.session import fresh_dir
+
+    out = fresh_dir(spark, "steps")
+    # One state with 300 next words, so that its range has many parts.
+    words = spark.range(300).select(F.lit("me").alias("author_addr"), F.lit("").alias("w1"), F.lit("").alias("w2"), F.format_string("w%s", "id").alias("w3"), (F.col("id") % 90 + 1).alias("n"))
+    requests = spark.range(500).select(F.col("id").alias("request_id"), *[F.lit(v).alias(k) for k, v in (("author_addr", "me"), ("w1", ""), ("w2", ""))], (F.col("id") * 7919).alias("draw_key"), F.lit(1).alias("max_words"))
+    got = gen.random_sentences(spark, requests, words, out).select("request_id", "sentence")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, gen.weighted_draws(requests, words).collect()))
+    walkers = spark.read.parquet(f"{out}/walk/step=00000")
+    (name,) = [t.name for t in spark.catalog.listTables(pattern="walk_*") if "proof" in spark.table(t.name).columns and spark.table(t.name).inputFiles()[0].count(out.split("/")[-1])]
+    lines = physical(gen.step_pick(walkers, spark.table(name))).splitlines()
+    assert any("ShuffledHashJoin" in line and "BuildLeft" in line for line in lines)
+    assert not [line for line in lines if "Sort" in line]
+    assert sum("Exchange" in line for line in lines) == 1
+
+
 def test_positions_are_indexed_and_searched_without_shuffling_words(spark):
     mail = spark.createDataFrame([("a", "to be or not to be")], "uuid string, body string")
     index = phrases.position_index(mail)
