@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courier.llm.tokens import CACHED_CHUNKS
-
+# Entries per table of a Python worker (about 30 MB); several workers share an executor's memory.
+CACHED_CHUNKS = 200_000
 # Labelled texts that a model is fitted on at most, drawn evenly from all of them.
 MAX_TRAINING = 20_000
 # Words and stems in the lexicon at most, the most telling first.

@@ -246,6 +246,14 @@ def test_a_text_with_more_distinct_words_than_a_task_remembers_gets_its_score(sp
     assert [r.s for r in docs.select(toxicity.toxicity_score(model)("text").alias("s")).collect()] == pytest.approx([0.595390] * 2, abs=1e-5)
 
 
+def test_a_task_that_scores_texts_remembers_a_bounded_number_of_words():
+    reader = toxicity.ClauseReader({"fool$": 2.0})
+    # Numbers stand for distinct words, made up for the test.
+    for k in range(0, 300_000, 1000):
+        reader.clause_sums(" ".join(map(str, range(k, k + 1000))))
+    assert len(reader) <= 201_000
+
+
 def test_a_batch_without_texts_gets_no_scores(spark):
     score = toxicity.toxicity_score(toxicity.Model({"fool$": 2.0}, (1.0, 0.1, -1.0))).func
     assert [len(s) for s in score(iter([pd.Series([], dtype=str), pd.Series(["a fool", None])]))] == [0, 2]
