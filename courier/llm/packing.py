@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ CAPACITY = 4096
 END_ID = 2
 # Pieces that wait for partners in one task.
 POOL = 4096
+# Text encoded at a time: the more, the fewer words are met again.
+SLICE_BYTES = 8 << 20
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -106,6 +111,13 @@ class SequencePacker:
                 yield from self._emit(now)
 
 
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of (id, text) in slices of about ``size`` bytes of text; a longer text is not cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0), dtype=np.int64)
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def pack_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: (id, start, length, doc_tokens, sequence_id, offset, ids).
 
@@ -128,10 +140,9 @@ def pack_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col:
         names = [id_col, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         for batch in batches:
             kind = batch.schema.types[0]
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                docs_of = zip(part.column(0).to_pylist(), part.column(1), strict=True)
-                yield from rows(row for doc, text in docs_of for row in packer.add(doc, encode(text.as_py()) + end))
+            for part in text_slices(batch):
+                docs_of = zip(part.column(0).to_pylist(), encode(part.column(1)), strict=True)
+                yield from rows(row for doc, ids in docs_of for row in packer.add(doc, ids + end))
         yield from rows(packer.finish())
 
     return docs.select(id_col, text_col).mapInArrow(pack, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, {PIECE}")

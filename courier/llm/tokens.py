@@ -2,7 +2,7 @@
 
 Neither supported vocabulary joins text across a space that stands between two
 words. A text is therefore the concatenation of its space-separated chunks, and
-each task encodes a distinct chunk once and then looks it up. Texts for which
+a distinct chunk is encoded once for many texts. Texts or chunks for which
 that does not hold (special-token strings, unusual white space) are encoded
 whole by the library.
 """
@@ -15,9 +15,16 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Entries per table of a Python worker (about 150 MB); a full table starts afresh.
 CACHED_CHUNKS = 700_000
+# The same for chunks that only the library can encode.
+CACHED_OTHERS = 100_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -145,25 +152,55 @@ def byte_encoder(path: str) -> Callable[[str | None], bytes]:
     return encode
 
 
+# The same for a whole chunk, in Arrow's functions.
+PLAIN_CHUNK = f"^{PLAIN.pattern}$"
+
+
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> Callable[[str | None], bytes]:
-    """text -> ids of the word vocabulary, in which white space has no ids."""
-    tokenizer, specials = library_tokenizer(path), special_tokens(path)
-    pieces, tokenize = word_pieces(path), tokenizer.model.tokenize
-    marked = any(map(PLAIN.fullmatch, specials))
-    known = LastingIds(lambda piece: as_bytes([t.id for t in tokenize(piece)]))
-
-    def encode_chunk(chunk: str) -> bytes:
-        # Most chunks are a plain word and marks, which can't hold a special token. Those of ASCII letters need no match.
-        if not marked and chunk.isascii() and chunk.isalpha():
-            return known[chunk.lower()]
-        if not marked and (plain := PLAIN.fullmatch(chunk)):
-            word, marks = plain.groups()
-            ids = known[byte_letters(word.lower())] if word else b""
-            return ids + known[marks] if marks else ids
-        if any(s in chunk for s in specials):
-            return as_bytes(tokenizer.encode(chunk, add_special_tokens=False).ids)
-        return b"".join(map(known.__getitem__, pieces(chunk)))
-
-    chunks = LastingIds(encode_chunk)
-    return lambda text: b"".join(map(chunks.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+def word_merges(path: str):
+    """The merges of the word vocabulary for many words at once, and the id that stands for a line break.
+
+    The space after a word takes the place of the end-of-word suffix. Pre-tokens hold no white
+    space, so that its two ids are free to mark ends.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    suffix, byte_of = model["end_of_word_suffix"], {letter: byte for byte, letter in byte_alphabet().items()}
+    ranks = {bytes(map(byte_of.__getitem__, t.removesuffix(suffix))) + b" " * t.endswith(suffix): i for t, i in model["vocab"].items()}
+    return tiktoken.Encoding("words", pat_str=r"\n|[^ \n]+ ", mergeable_ranks=ranks, special_tokens={}), ranks[b"\n"]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> Callable[[pa.Array], list[bytes]]:
+    """texts -> ids of each under the word vocabulary, in which white space has no ids.
+
+    Each distinct chunk of the texts is encoded once, plain ones all together.
+    """
+    tokenizer, (merges, line_end) = library_tokenizer(path), word_merges(path)
+    others = LastingIds(lambda chunk: as_bytes(tokenizer.encode(chunk, add_special_tokens=False).ids), CACHED_OTHERS)
+    # A special token that looks like a plain word could be anywhere.
+    marked = any(map(PLAIN.fullmatch, special_tokens(path)))
+
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        plain = pc.and_(pc.match_substring_regex(chunks, PLAIN_CHUNK), not marked)
+        lines = pc.replace_substring_regex(chunks.filter(plain), PLAIN_CHUNK, r"\1 \2 ")
+        ids = np.array(merges.encode_ordinary("".join(f"{line}\n" for line in lines.to_numpy(zero_copy_only=False)).lower()), np.uint32)
+        ends = np.flatnonzero(ids == line_end)
+        offsets = np.append(0, ends - np.arange(len(ends))) * 4
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids != line_end])])
+        rest = pa.array([others[c] for c in chunks.filter(pc.invert(plain)).to_pylist()], pa.large_binary())
+        # Back in the order of the chunks.
+        first = plain.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([found, rest]).take(pa.array(np.where(first, np.cumsum(first), len(found) + np.cumsum(~first)) - 1))
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        chunks = split.flatten().dictionary_encode()
+        ids = encode_chunks(chunks.dictionary).take(chunks.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.append(0, np.cumsum(pc.list_value_length(split)))].tolist()
+        data = ids.buffers()[2]
+        return [data[a:b].to_pybytes() for a, b in pairwise(ends)]
+
+    return encode

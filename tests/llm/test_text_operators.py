@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from courier.llm import bpe, exact_dedup, minhash_dedup, packing, substring_dedup, token_files, toxicity
-from courier.llm.tokens import LastingIds, library_tokenizer, tokenizer_path
+from courier.llm.tokens import LastingIds, library_tokenizer, tokenizer_path, word_encoder
 from courier.session import fresh_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +79,29 @@ def test_packed_pieces_rebuild_documents_without_padding(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_texts_encoded_together_equal_the_library_and_leave_no_table():
+    path = tokenizer_path("word_bpe_49k.json")
+    tokenizer, encode = library_tokenizer(path), word_encoder(path)
+    # Words with marks, accents, digits, apostrophes and special tokens, made up for the test.
+    texts = [*ODD, "Don't, STOP!! Été: 1999", "a<|endoftext|>b naïve... ÿ", *(prose(k, 50).title() for k in range(20))]
+    want = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encode(pa.array(texts)) == want and encode(pa.array(texts).slice(3, 9)) == want[3:12]
+    assert encode(pa.array([], pa.string())) == [] and encode(pa.array([None], pa.string())) == [b""]
+    many = pa.array([prose(k, 5000) for k in range(10)])
+    tracemalloc.start()
+    encode(many)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
+def test_text_slices_hold_every_row_once():
+    batch = pa.record_batch({"id": range(7), "text": ["x" * 9, None, "", "x" * 50, "yy", "é" * 4, "z"]})
+    parts = list(packing.text_slices(batch, 10))
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist() and len(parts) > 2
+    assert sum(p.num_rows for p in packing.text_slices(batch.slice(0, 0))) == 0
+
+
 def test_closest_fill_is_the_best_subset():
     pick = random.Random(5)
     for _ in range(200):
